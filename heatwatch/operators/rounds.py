@@ -45,13 +45,13 @@ def judge(
 ) -> DataFrame:
     """One verdict row per group of ``keys``.
 
-    Output: the keys, ``n_readings`` (rows counted), one ``<rule>_count`` per
-    rule, any ``extra`` aggregates, then ``is_hot``, ``is_cold`` and
+    Output: the keys, ``n_readings`` (non-null readings), one ``<rule>_count``
+    per rule, any ``extra`` aggregates, then ``is_hot``, ``is_cold`` and
     ``verdict``. With no keys the whole input is one round; an empty input then
     gives no row (not a comfortable round of zero readings).
     """
     rules = rules if rules is not None else default_rules()
-    aggs = {"n_readings": F.count(F.lit(1))}
+    aggs = {"n_readings": F.count(F.col(temperature))}
     aggs.update(rule_counts(F.col(temperature), rules))
     if extra:
         aggs.update(extra)
