@@ -420,3 +420,65 @@ FROM r JOIN m USING (arrival_us)
 GROUP BY sensor_id, day
 HAVING count(*) FILTER (WHERE event_us < prior_max - 3600000000) > 0
 """
+
+
+def write_daily_verdicts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the per-sensor daily verdicts partitioned by day and return the table read back.
+
+    Each day's partition is replaced, never appended to, so running the job
+    twice or rerunning some days leaves the same rows. The default location is
+    a fresh folder under the session's checkpoint folder.
+    """
+    from heatwatch.session import new_run_dir
+    from heatwatch.sources import sinks
+
+    path = path or f"{new_run_dir(spark, 'daily_verdicts')}/table"
+    sinks.write_daily_verdicts(rounds.daily_verdicts(read_readings(spark, data_dir)), path)
+    return sinks.read_daily_verdicts(spark, path).select(
+        "sensor_id", "day", *rounds.VERDICT_COLUMNS
+    )
+
+
+WRITE_DAILY_VERDICTS_SQL = _DAILY
+
+
+def readings_to_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Encode archived readings as temperature records keyed by position, publish, read back.
+
+    The records go to a parquet records folder (a fresh one under the
+    checkpoint folder unless ``target`` is given); ``sources.sinks.publish_records``
+    sends the same frame to a Kafka topic instead.
+    """
+    from heatwatch.operators.records import encode_readings
+    from heatwatch.session import new_run_dir
+    from heatwatch.sources import sinks
+
+    readings = read_readings(spark, data_dir).where(F.col("temperature").isNotNull())
+    records = encode_readings(readings.withColumnRenamed("ts", "timestamp"))
+    target = target or f"{new_run_dir(spark, 'records')}/records"
+    sinks.publish_records(records.select(*sinks.RECORDS.fieldNames()), target)
+    return sinks.read_back(spark, target, sinks.RECORDS).select(
+        "sensor_id", "frame_id", "key", "value", "topic", "timestamp"
+    )
+
+
+READINGS_TO_RECORDS_SQL = """
+SELECT sensor_id, frame_id, encode(CAST(pos AS VARCHAR)) AS key,
+       encode(CAST(temperature AS VARCHAR)) AS value, 'temperature' AS topic, ts AS "timestamp"
+FROM sensor_readings WHERE temperature IS NOT NULL
+"""
+
+
+def sensor_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors grouped into climate types by their daily temperature profiles.
+
+    Columns: sensor_id, n_days, daily_median, daily_spread, cluster (0 is the
+    coldest type), center_median, center_spread.
+    """
+    from heatwatch.operators import climate
+
+    profiles = climate.climate_profiles(read_readings(spark, data_dir))
+    return climate.climate_clusters(profiles).select(
+        "sensor_id", "n_days", "daily_median", "daily_spread", "cluster",
+        "center_median", "center_spread",
+    )

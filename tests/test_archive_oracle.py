@@ -29,6 +29,8 @@ JOBS = [
     "late_reading_counts",
     "late_day_revisions",
     "watermark_dropped_readings",
+    "write_daily_verdicts",
+    "readings_to_records",
 ]
 
 
