@@ -9,6 +9,8 @@ so the stream keeps no state store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,10 +23,8 @@ from heatwatch.streaming.runner import merge_counts, start_batches
 COUNTS = ["n_readings", "hot_count", "cold_count"]
 
 
-def upsert_sensor_days(
-    readings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Start the stream that upserts sensor-day verdicts into ``table`` (partitioned by day)."""
+def sensor_day_handler(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch step: add the batch's sensor-day counts into ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = F.col("temperature")
@@ -38,7 +38,14 @@ def upsert_sensor_days(
             f"{checkpoint}/staging", batch_id,
         )
 
-    return start_batches(readings, handle, checkpoint, trigger)
+    return handle
+
+
+def upsert_sensor_days(
+    readings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the stream that upserts sensor-day verdicts into ``table`` (partitioned by day)."""
+    return start_batches(readings, sensor_day_handler(table, checkpoint), checkpoint, trigger)
 
 
 def current_sensor_days(spark: SparkSession, table: str) -> DataFrame:
