@@ -25,18 +25,22 @@ FRAME_SEPARATOR = ", "
 # \A and \z anchor the full text; "$" would also match before a final newline.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
-# Everything before the first carriage return or line feed.
-_FIRST_LINE_PATTERN = r"\A[^\r\n]*"
+def first_line(payload: Column) -> Column:
+    """Payload text up to, not including, its first CR or LF; null stays null.
 
+    Two ``substring_index`` cuts (at the first LF, then the first CR) work on
+    the UTF-8 bytes directly, without decoding the payload to a Java string.
+    """
+    return F.substring_index(F.substring_index(payload, "\n", 1), "\r", 1)
 
-def first_line(payload: Column) -> Column:
-    """Payload text up to, not including, its first CR or LF; null stays null."""
-    return F.regexp_extract(payload, _FIRST_LINE_PATTERN, 0)
 
+def split_tokens(line: Column, separator: str = FRAME_SEPARATOR, limit: int = -1) -> Column:
+    """Split a line at each exact separator, keeping empty pieces (also trailing ones).
 
-def split_tokens(line: Column, separator: str = FRAME_SEPARATOR) -> Column:
-    """Split a line at each exact separator, keeping empty pieces (also trailing ones)."""
-    return F.split(line, _regex_literal(separator), -1)
+    With a positive ``limit`` the result has at most ``limit`` pieces, the last
+    holding the unsplit rest; the scan stops there.
+    """
+    return F.split(line, _regex_literal(separator), limit)
 
 
 def parse_int(text: Column, type_name: str = "int") -> Column:

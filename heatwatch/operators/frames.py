@@ -9,15 +9,14 @@ is accepted whole or rejected whole:
   signed 32-bit decimal;
 * null reason     - accepted; tokens after the first ``frame_size`` are ignored.
 
-The per-token checks are unrolled into ``frame_size`` plain column expressions
-instead of higher-order functions, so validation, parsing and rule counting
-all stay in Spark's generated code. Nothing here shuffles except the explicit
-aggregations.
+Rule counts per frame are unrolled into ``frame_size`` plain column
+expressions, so counting stays in Spark's generated code and frames are never
+exploded to be judged. Nothing here shuffles except the explicit aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.functions.rules import Rule, default_rules, with_verdict
@@ -31,10 +30,6 @@ SHORT_FRAME = "short_frame"
 BAD_TOKEN = "bad_token"
 
 
-def _values(tokens: Column, frame_size: int) -> list[Column]:
-    return [parse_int(F.get(tokens, i), "int") for i in range(frame_size)]
-
-
 def parse_frames(
     frames: DataFrame, payload: str = "payload", frame_size: int = FRAME_SIZE
 ) -> DataFrame:
@@ -43,28 +38,34 @@ def parse_frames(
     ``tokens`` holds the first ``frame_size`` pieces and ``n_tokens`` the count
     before truncation; ``readings`` is the array of parsed values for an
     accepted frame and null otherwise.
+
+    Validation splits with a limit of ``frame_size + 1`` pieces, so the work
+    per frame is bounded by its first ``frame_size`` tokens however long the
+    line is; only ``n_tokens`` splits the whole line, and Catalyst prunes it
+    from plans that do not select it. Validity is one ``exists`` over the
+    parsed array, so a filter on ``reason`` that the optimizer pushes down
+    repeats a single split rather than one per token.
     """
-    line = first_line(F.col(payload))
-    staged = frames.withColumn("line", line).withColumn("_all", split_tokens(F.col("line")))
-    values = _values(F.col("_all"), frame_size)
-    all_valid = values[0].isNotNull()
-    for v in values[1:]:
-        all_valid = all_valid & v.isNotNull()
-    n_tokens = F.when(F.col("line").isNotNull(), F.size("_all"))
+    line = F.col("line")
+    head = split_tokens(line, limit=frame_size + 1)
+    staged = frames.withColumn("line", first_line(F.col(payload)))
+    staged = staged.withColumn("tokens", F.slice(head, 1, frame_size))
+    staged = staged.withColumn(
+        "_values", F.transform("tokens", lambda t: parse_int(t, "int"))
+    )
     reason = (
         F.when(F.col(payload).isNull(), F.lit(NULL_FRAME))
-        .when(n_tokens < frame_size, F.lit(SHORT_FRAME))
-        .when(~all_valid, F.lit(BAD_TOKEN))
+        .when(F.size("tokens") < frame_size, F.lit(SHORT_FRAME))
+        .when(F.exists("_values", lambda v: v.isNull()), F.lit(BAD_TOKEN))
     )
     out = staged.withColumns(
         {
-            "tokens": F.slice("_all", 1, frame_size),
-            "n_tokens": n_tokens,
+            "n_tokens": F.when(line.isNotNull(), F.size(split_tokens(line))),
             "reason": reason,
         }
     )
-    out = out.withColumn("readings", F.when(F.col("reason").isNull(), F.array(*values)))
-    return out.drop("_all")
+    out = out.withColumn("readings", F.when(F.col("reason").isNull(), F.col("_values")))
+    return out.drop("_values")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
