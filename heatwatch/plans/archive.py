@@ -482,3 +482,62 @@ def sensor_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         "sensor_id", "n_days", "daily_median", "daily_spread", "cluster",
         "center_median", "center_spread",
     )
+
+
+# The device error code: a reading the device sends when it could not measure.
+DEVICE_ERROR_CODE = -999
+
+
+def error_code_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-days whose verdict changes when device error codes are left out.
+
+    The rules count an error code like any reading, so a day with an error
+    code is at least cold. This lists the sensor-days where that decides the
+    verdict: the verdict over all readings next to the verdict without error
+    codes (null when the day holds nothing else), with how many codes it had.
+    """
+    from heatwatch.functions.rules import classify, default_rules
+
+    hot, cold = default_rules()
+    t = F.col("temperature")
+    is_code = t == F.lit(DEVICE_ERROR_CODE)
+    days = rounds.with_day(rounds.counted_readings(read_readings(spark, data_dir)))
+    counts = days.groupBy("sensor_id", "day").agg(
+        F.count_if(is_code).alias("n_error_codes"),
+        F.count_if(~is_code).alias("n_other"),
+        F.count_if(hot.matches(t)).alias("hot"),
+        F.count_if(cold.matches(t)).alias("cold"),
+        F.count_if(cold.matches(t) & ~is_code).alias("cold_other"),
+    )
+    verdict = classify(F.col("hot") > 0, F.col("cold") > 0)
+    without = F.when(F.col("n_other") > 0, classify(F.col("hot") > 0, F.col("cold_other") > 0))
+    out = counts.where(F.col("n_error_codes") > 0).select(
+        "sensor_id", "day", "n_error_codes", verdict.alias("verdict"),
+        without.alias("verdict_without_errors"),
+    )
+    return out.where(
+        F.col("verdict_without_errors").isNull()
+        | (F.col("verdict") != F.col("verdict_without_errors"))
+    )
+
+
+ERROR_CODE_VERDICTS_SQL = """
+WITH c AS (
+  SELECT sensor_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) FILTER (WHERE temperature = -999) AS n_error_codes,
+         count(*) FILTER (WHERE temperature <> -999) AS n_other,
+         count(*) FILTER (WHERE temperature >= 90) AS hot,
+         count(*) FILTER (WHERE temperature <= 32) AS cold,
+         count(*) FILTER (WHERE temperature <= 32 AND temperature <> -999) AS cold_other
+  FROM sensor_readings WHERE ts IS NOT NULL AND temperature IS NOT NULL GROUP BY ALL
+), v AS (
+  SELECT sensor_id, day, n_error_codes,
+         CASE WHEN hot > 0 AND cold > 0 THEN 'strange' WHEN hot > 0 THEN 'hot'
+              WHEN cold > 0 THEN 'cold' ELSE 'comfortable' END AS verdict,
+         CASE WHEN n_other = 0 THEN NULL
+              WHEN hot > 0 AND cold_other > 0 THEN 'strange' WHEN hot > 0 THEN 'hot'
+              WHEN cold_other > 0 THEN 'cold' ELSE 'comfortable' END AS verdict_without_errors
+  FROM c WHERE n_error_codes > 0
+)
+SELECT * FROM v WHERE verdict_without_errors IS NULL OR verdict <> verdict_without_errors
+"""

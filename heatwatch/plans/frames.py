@@ -143,3 +143,34 @@ SELECT frame_id, sensor_id, sent_at, received_at, payload FROM (
   FROM frames)
 WHERE pick = 1
 """
+
+
+def frame_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: frames landed more than once, the extra rows, and the longest resend delay.
+
+    A frame landed twice is either an identical re-landed row or a resend with
+    a later arrival; both cost the gateway. Counting is per (sensor, frame),
+    aggregated partially, then per sensor.
+    """
+    from pyspark.sql import functions as F
+
+    per_frame = read_frames(spark, data_dir).groupBy("sensor_id", "frame_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        (F.unix_micros(F.max("received_at")) - F.unix_micros(F.min("received_at"))).alias("span_us"),
+    )
+    return per_frame.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.count_if(F.col("n_rows") > 1).alias("n_resent"),
+        F.sum(F.col("n_rows") - 1).cast("bigint").alias("n_extra_rows"),
+        (F.max("span_us") / F.lit(1_000_000.0)).alias("max_resend_seconds"),
+    )
+
+
+FRAME_RESENDS_SQL = """
+SELECT sensor_id, count(*) AS n_frames, count(*) FILTER (WHERE n_rows > 1) AS n_resent,
+       CAST(sum(n_rows - 1) AS BIGINT) AS n_extra_rows, max(span_us) / 1000000.0 AS max_resend_seconds
+FROM (SELECT sensor_id, frame_id, count(*) AS n_rows,
+             epoch_us(max(received_at)) - epoch_us(min(received_at)) AS span_us
+      FROM frames GROUP BY sensor_id, frame_id)
+GROUP BY sensor_id
+"""

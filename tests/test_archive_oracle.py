@@ -31,6 +31,7 @@ JOBS = [
     "watermark_dropped_readings",
     "write_daily_verdicts",
     "readings_to_records",
+    "error_code_verdicts",
 ]
 
 
