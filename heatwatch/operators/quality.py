@@ -35,8 +35,15 @@ def unknown_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    registered = sensors.select("sensor_id").where(F.col("sensor_id").isNotNull())
-    return per_sensor.join(registered, "sensor_id", "left_anti")
+    registered = (
+        sensors.select("sensor_id").where(F.col("sensor_id").isNotNull())
+        .withColumn("registered", F.lit(True))
+    )
+    # A left join on the aggregated side (rather than an anti join, which the
+    # optimizer would push below the aggregation) keeps the readings reduced to
+    # one row per sensor before they meet the registry, whatever its size.
+    joined = per_sensor.join(registered, "sensor_id", "left")
+    return joined.where(F.col("registered").isNull()).drop("registered")
 
 
 def service_days(sensors: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

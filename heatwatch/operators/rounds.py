@@ -100,8 +100,10 @@ def rule_alerts(
     return long.where(F.col("n_matches") > 0)
 
 
-def verdict_mix(verdicts: DataFrame, keys: list[str], count_name: str) -> DataFrame:
-    """How many rounds fell under each verdict, per group of ``keys``."""
+def verdict_mix(
+    verdicts: DataFrame, keys: list[str], count_name: str, extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """How many rounds fell under each verdict, per group of ``keys`` (plus ``extra`` aggregates)."""
     v = F.col("verdict")
     return verdicts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
@@ -109,6 +111,7 @@ def verdict_mix(verdicts: DataFrame, keys: list[str], count_name: str) -> DataFr
         F.count_if(v == "cold").alias("n_cold"),
         F.count_if(v == "strange").alias("n_strange"),
         F.count_if(v == "comfortable").alias("n_comfortable"),
+        *[c.alias(n) for n, c in (extra or {}).items()],
     )
 
 

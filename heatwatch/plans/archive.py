@@ -124,11 +124,8 @@ FROM ({_DAILY}) GROUP BY day
 def sensor_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor over its whole history: days under each verdict, first and last day."""
     daily = rounds.daily_verdicts(read_readings(spark, data_dir))
-    mix = rounds.verdict_mix(daily, ["sensor_id"], "n_days")
-    span = daily.groupBy("sensor_id").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
-    return mix.join(span, "sensor_id")
+    span = {"first_day": F.min("day"), "last_day": F.max("day")}
+    return rounds.verdict_mix(daily, ["sensor_id"], "n_days", extra=span)
 
 
 SENSOR_VERDICT_SUMMARY_SQL = f"""
