@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "heatwatch", master: str | None = None, **conf) -> SparkSession:
-    """A session with adaptive execution on and UTC as the session time zone."""
+def build_session(
+    app_name: str = "heatwatch", master: str | None = None, conf: dict[str, str] | None = None
+) -> SparkSession:
+    """A session with adaptive execution on and UTC as the session time zone.
+
+    ``conf`` adds or overrides settings, for example ``{"spark.sql.shuffle.partitions": "400"}``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -28,7 +33,7 @@ def build_session(app_name: str = "heatwatch", master: str | None = None, **conf
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
-    settings.update({k.replace("__", "."): str(v) for k, v in conf.items()})
+    settings.update({k: str(v) for k, v in (conf or {}).items()})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

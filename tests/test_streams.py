@@ -172,6 +172,15 @@ def test_rounds_reset_and_restart(spark):
     assert [(a.batch_id, a.rule, a.n_matches) for a in alerts] == [(0, "hot", 1), (2, "cold", 1)]
 
 
+def test_captured_run_of_five_batches(spark):
+    """Nothing | 89 | 50, 68 | 120 | 99: no row, comfortable, comfortable, hot, hot."""
+    source = _record_batches([[], ["89"], ["50", "68"], ["120"], ["99"]])
+    got = _analyze(spark, source, tempfile.mkdtemp(prefix="analyze-")).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.n_readings, r.verdict) for r in got] == [
+        (1, 1, "comfortable"), (2, 2, "comfortable"), (3, 1, "hot"), (4, 1, "hot"),
+    ]
+
+
 @pytest.mark.parametrize(
     "policy, expected",
     [("quarantine", [(1, 1, "hot")]), ("drop_round", [])],
