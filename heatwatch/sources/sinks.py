@@ -41,16 +41,20 @@ RECORDS = T.StructType(
 )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: list[str], rebalance: bool = True
+) -> None:
     """Write ``df`` so that each partition it holds replaces the stored one.
 
     The ``rebalance`` hint lets adaptive execution group rows by partition
     value before writing, merging small groups and splitting large ones, so a
     partition gets a few well-sized files instead of one small file per task.
+    Outputs known to be a handful of rows (one verdict per round) skip it.
     """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
