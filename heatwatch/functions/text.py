@@ -68,9 +68,13 @@ def canonical_decimal(number: Column) -> Column:
 
 
 def header_value(headers: Column, name: str) -> Column:
-    """Value bytes of the first header with the given key; null when absent."""
-    matching = F.filter(headers, lambda h: h["key"] == F.lit(name))
-    return F.get(matching, 0)["value"]
+    """Value bytes of the first header with the given key; null when absent.
+
+    ``array_position`` finds the first matching key (1-based, 0 when absent)
+    among the headers' keys; both steps run in generated code.
+    """
+    position = F.array_position(headers["key"], F.lit(name))
+    return F.get(headers["value"], (position - F.lit(1)).cast("int"))
 
 
 def header_id(headers: Column, name: str) -> Column:
