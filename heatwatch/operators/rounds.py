@@ -9,7 +9,7 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.functions.rules import Rule, default_rules, message_for, rule_counts, with_verdict
@@ -124,7 +124,6 @@ def top_by_hot(readings: DataFrame, n: int = 10, key: str = "sensor_id") -> Data
     counted = counted_readings(readings)
     per_key = judge(counted, [key]).select(key, "hot_count", "n_readings")
     top = per_key.orderBy(F.desc("hot_count"), F.asc(key)).limit(n)
-    from pyspark.sql import Window
-
+    # At most n rows remain, so ranking them in one window partition is cheap.
     rank = F.row_number().over(Window.orderBy(F.desc("hot_count"), F.asc(key)))
     return top.select(rank.cast("int").alias("rank"), key, "hot_count", "n_readings")

@@ -13,8 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.functions.rules import cold_indicator, hot_indicator
-from heatwatch.operators import lateness, quality, reports, rounds
+from heatwatch.functions.rules import (
+    classify,
+    cold_indicator,
+    default_rules,
+    hot_indicator,
+    with_verdict,
+)
+from heatwatch.operators import climate, lateness, quality, reports, rounds
+from heatwatch.operators.records import encode_readings
+from heatwatch.session import new_run_dir
+from heatwatch.sources import sinks
 from heatwatch.sources.tables import read_readings, read_sensors
 
 # The days checked for silent sensors: the span the archive covers.
@@ -284,8 +293,6 @@ WHERE NOT EXISTS (SELECT 1 FROM sensor_readings r
 def site_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of each site's day over the readings of its registered sensors."""
     counts = quality.site_daily_counts(read_readings(spark, data_dir), read_sensors(spark, data_dir))
-    from heatwatch.functions.rules import with_verdict
-
     return with_verdict(counts).select(
         "site", "day", "n_sensors", "n_readings", "hot_count", "cold_count",
         "is_hot", "is_cold", "verdict",
@@ -426,8 +433,6 @@ def write_daily_verdicts(spark: SparkSession, data_dir: str, path: str | None =
     twice or rerunning some days leaves the same rows. The default location is
     a fresh folder under the session's checkpoint folder.
     """
-    from heatwatch.session import new_run_dir
-    from heatwatch.sources import sinks
 
     path = path or f"{new_run_dir(spark, 'daily_verdicts')}/table"
     sinks.write_daily_verdicts(rounds.daily_verdicts(read_readings(spark, data_dir)), path)
@@ -446,9 +451,6 @@ def readings_to_records(spark: SparkSession, data_dir: str, target: str | None =
     checkpoint folder unless ``target`` is given); ``sources.sinks.publish_records``
     sends the same frame to a Kafka topic instead.
     """
-    from heatwatch.operators.records import encode_readings
-    from heatwatch.session import new_run_dir
-    from heatwatch.sources import sinks
 
     readings = read_readings(spark, data_dir).where(F.col("temperature").isNotNull())
     records = encode_readings(readings.withColumnRenamed("ts", "timestamp"))
@@ -472,8 +474,6 @@ def sensor_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: sensor_id, n_days, daily_median, daily_spread, cluster (0 is the
     coldest type), center_median, center_spread.
     """
-    from heatwatch.operators import climate
-
     profiles = climate.climate_profiles(read_readings(spark, data_dir))
     return climate.climate_clusters(profiles).select(
         "sensor_id", "n_days", "daily_median", "daily_spread", "cluster",
@@ -493,8 +493,6 @@ def error_code_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdict: the verdict over all readings next to the verdict without error
     codes (null when the day holds nothing else), with how many codes it had.
     """
-    from heatwatch.functions.rules import classify, default_rules
-
     hot, cold = default_rules()
     t = F.col("temperature")
     is_code = t == F.lit(DEVICE_ERROR_CODE)
