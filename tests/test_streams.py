@@ -12,6 +12,7 @@ import pytest
 
 from heatwatch.plans import streams
 from heatwatch.plans.archive import DAILY_SENSOR_VERDICTS_SQL
+from heatwatch.plans.frames import FRAME_REJECTS_SQL
 from heatwatch.plans.topic import TOPIC_WINDOW_VERDICTS_SQL
 from heatwatch.sources.tables import SCHEMAS, read_table_stream
 from heatwatch.streaming import daily, ingest
@@ -232,3 +233,60 @@ def test_ingest_publishes_ten_records_per_frame_and_quarantines(spark):
     assert len(records) == 10
     rejects = ingest.read_rejects(spark, f"{run}/rejects").orderBy("frame_id").collect()
     assert [(r.frame_id, r.reason) for r in rejects] == [(2, "short_frame"), (3, "null_frame")]
+
+
+def test_rewriting_a_round_replaces_it(spark):
+    run = tempfile.mkdtemp(prefix="rewrite-")
+    source = _record_batches([["95", "20"]])
+    batch = spark.read.parquet(os.path.join(source, "topic_records.parquet"))
+    handle = topic_streams.round_handler(f"{run}/verdicts", f"{run}/alerts")
+    handle(batch, 7)
+    handle(batch, 7)
+    verdicts = topic_streams.read_round_verdicts(spark, f"{run}/verdicts").collect()
+    assert [(r.batch_id, r.n_readings, r.verdict) for r in verdicts] == [(7, 2, "strange")]
+    alerts = topic_streams.read_round_alerts(spark, f"{run}/alerts").collect()
+    assert sorted((a.rule, a.n_matches) for a in alerts) == [("cold", 1), ("hot", 1)]
+
+
+def test_ingest_survives_restart(spark):
+    source, pieces = _split_table("frames", 3)
+    run = tempfile.mkdtemp(prefix="ingest-restart-")
+    _land(source, "frames", pieces[:1], 0)
+    for landed in (1, 3):
+        stream = read_table_stream(spark, source, "frames", max_files_per_trigger=1)
+        await_completion(
+            ingest.ingest_frames(
+                stream, f"{run}/records", f"{run}/rejects", f"{run}/ckpt", trigger=AVAILABLE_NOW
+            )
+        )
+        if landed == 1:
+            _land(source, "frames", pieces[1:], 1)
+    got = ingest.read_published(spark, f"{run}/records").select(
+        "frame_id", "sensor_id", "pos", "key", "value", "topic"
+    )
+    sql_dir = os.path.join(data_root(), "sf0.001")
+    assert_same_rows(got, duckdb_rows(sql_dir, streams.INGEST_FRAMES_TO_TOPIC_SQL))
+    rejects = ingest.read_rejects(spark, f"{run}/rejects").select(
+        "frame_id", "sensor_id", "sent_at", "received_at", "payload", "reason"
+    )
+    assert_same_rows(rejects, duckdb_rows(sql_dir, FRAME_REJECTS_SQL))
+
+
+def test_landing_survives_restart(spark):
+    source, pieces = _split_table("topic_records", 3)
+    run = tempfile.mkdtemp(prefix="landing-restart-")
+    _land(source, "topic_records", pieces[:2], 0)
+    for landed in (2, 3):
+        stream = read_table_stream(spark, source, "topic_records", max_files_per_trigger=1)
+        await_completion(
+            topic_streams.land_readings(
+                stream, f"{run}/archive", f"{run}/quarantine", f"{run}/ckpt", trigger=AVAILABLE_NOW
+            )
+        )
+        if landed == 2:
+            _land(source, "topic_records", pieces[2:], 2)
+    got = topic_streams.read_archive(spark, f"{run}/archive").select(
+        "sensor_id", "ts", "temperature", "frame_id", "pos"
+    )
+    sql_dir = os.path.join(data_root(), "sf0.001")
+    assert_same_rows(got, duckdb_rows(sql_dir, streams.ARCHIVE_TOPIC_READINGS_SQL))
