@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.functions.rules import Rule, rule_counts
@@ -77,6 +77,21 @@ def silent_days(
     return active.join(heard, ["sensor_id", "day"], "left_anti")
 
 
+def stuck_days(readings: DataFrame, min_readings: int = 2) -> DataFrame:
+    """Sensor-days with at least ``min_readings`` readings, all of the same value.
+
+    A device that repeats one value all day is likely frozen; its verdict for
+    that day says more about the device than about the weather. ``min`` equal
+    to ``max`` replaces a distinct count, so the check aggregates partially.
+    """
+    t = F.col("temperature")
+    per_day = with_day(counted_readings(readings)).groupBy("sensor_id", "day").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.min(t).alias("low"), F.max(t).alias("high")
+    )
+    stuck = per_day.where((F.col("n_readings") >= min_readings) & (F.col("low") == F.col("high")))
+    return stuck.select("sensor_id", "day", "n_readings", F.col("low").alias("temperature"))
+
+
 def frame_completeness(readings: DataFrame, frame_size: int = 10) -> DataFrame:
     """Per sensor: frames seen, frames with every position, and rows.
 
@@ -145,21 +160,31 @@ def registered_daily(daily: DataFrame, sensors: DataFrame, columns: list[str]) -
     return daily.join(sensors.select("sensor_id", *columns), "sensor_id", "inner")
 
 
-def site_daily_counts(
-    readings: DataFrame, sensors: DataFrame, rules: list[Rule] | None = None
+def site_round_counts(
+    readings: DataFrame,
+    sensors: DataFrame,
+    round_col: str = "day",
+    round_expr: Column | None = None,
+    rules: list[Rule] | None = None,
 ) -> DataFrame:
-    """Per (site, day) counts over registered sensors, aggregated per sensor first."""
+    """Per (site, round) counts over registered sensors, aggregated per sensor first.
+
+    The round is the UTC day by default, or any column expression of the
+    reading (for example an hourly window start) named ``round_col``.
+    """
+    counted = counted_readings(readings)
+    counted = with_day(counted) if round_expr is None else counted.withColumn(round_col, round_expr)
     per_sensor = (
-        with_day(counted_readings(readings))
-        .groupBy("sensor_id", "day")
+        counted
+        .groupBy("sensor_id", round_col)
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
             *[c.alias(n) for n, c in rule_counts(F.col("temperature"), rules).items()],
         )
     )
     joined = registered_daily(per_sensor, sensors, ["site"])
-    sums = [c for c in per_sensor.columns if c not in ("sensor_id", "day")]
-    return joined.groupBy("site", "day").agg(
+    sums = [c for c in per_sensor.columns if c not in ("sensor_id", round_col)]
+    return joined.groupBy("site", round_col).agg(
         F.count(F.lit(1)).alias("n_sensors"),
         *[F.sum(c).cast("bigint").alias(c) for c in sums],
     )

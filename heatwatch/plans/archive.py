@@ -20,6 +20,7 @@ from heatwatch.functions.rules import (
     hot_indicator,
     with_verdict,
 )
+from heatwatch.functions.time import shift, window_start
 from heatwatch.operators import climate, lateness, quality, reports, rounds
 from heatwatch.operators.records import encode_readings
 from heatwatch.session import new_run_dir
@@ -292,7 +293,7 @@ WHERE NOT EXISTS (SELECT 1 FROM sensor_readings r
 
 def site_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict of each site's day over the readings of its registered sensors."""
-    counts = quality.site_daily_counts(read_readings(spark, data_dir), read_sensors(spark, data_dir))
+    counts = quality.site_round_counts(read_readings(spark, data_dir), read_sensors(spark, data_dir))
     return with_verdict(counts).select(
         "site", "day", "n_sensors", "n_readings", "hot_count", "cold_count",
         "is_hot", "is_cold", "verdict",
@@ -536,3 +537,40 @@ WITH c AS (
 )
 SELECT * FROM v WHERE verdict_without_errors IS NULL OR verdict <> verdict_without_errors
 """
+
+
+def sensor_stuck_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor-days on which every counted reading (at least two) has the same value."""
+    return quality.stuck_days(read_readings(spark, data_dir))
+
+
+SENSOR_STUCK_DAYS_SQL = f"""
+SELECT sensor_id, day, count(*) AS n_readings, min(temperature) AS temperature
+FROM ({_COUNTED}) GROUP BY sensor_id, day
+HAVING count(*) >= 2 AND min(temperature) = max(temperature)
+"""
+
+
+def site_hourly_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict per site and whole UTC hour over the readings of its registered sensors."""
+    counts = quality.site_round_counts(
+        read_readings(spark, data_dir), read_sensors(spark, data_dir),
+        "window_start", window_start(F.col("ts"), 3600),
+    )
+    out = with_verdict(counts).withColumn("window_end", shift(F.col("window_start"), 3600))
+    return out.select(
+        "site", "window_start", "window_end", "n_sensors", "n_readings", "hot_count", "cold_count",
+        "is_hot", "is_cold", "verdict",
+    )
+
+
+SITE_HOURLY_VERDICTS_SQL = f"""
+SELECT site, window_start, window_start + INTERVAL 1 HOUR AS window_end, n_sensors, n_readings,
+       hot_count, cold_count, hot_count > 0 AS is_hot, cold_count > 0 AS is_cold, {_VERDICT} AS verdict
+FROM (SELECT s.site, to_timestamp(floor(epoch_us(r.ts) / 3600000000) * 3600) AS window_start,
+             count(DISTINCT r.sensor_id) AS n_sensors, count(*) AS n_readings,
+             count(*) FILTER (WHERE r.temperature >= 90) AS hot_count,
+             count(*) FILTER (WHERE r.temperature <= 32) AS cold_count
+      FROM ({_COUNTED}) r JOIN sensors s ON r.sensor_id = s.sensor_id
+      GROUP BY ALL)
+"""

@@ -32,6 +32,8 @@ JOBS = [
     "write_daily_verdicts",
     "readings_to_records",
     "error_code_verdicts",
+    "sensor_stuck_days",
+    "site_hourly_verdicts",
 ]
 
 
@@ -40,3 +42,18 @@ def test_matches_sql(spark, data_dir, job):
     df = getattr(archive, job)(spark, data_dir)
     sql = getattr(archive, f"{job.upper()}_SQL")
     assert_same_rows(df, duckdb_rows(data_dir, sql))
+
+
+def test_hourly_counts_add_up_to_daily(spark, data_dir):
+    """Merging rounds: the hourly counts of a sensor-day sum to its daily counts."""
+    from pyspark.sql import functions as F
+
+    from heatwatch.functions.time import utc_date
+
+    hourly = archive.sensor_hourly_verdicts(spark, data_dir).groupBy(
+        "sensor_id", utc_date(F.col("window_start")).alias("day")
+    ).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("n_readings", "hot_count", "cold_count")])
+    daily = archive.daily_sensor_verdicts(spark, data_dir).select(
+        "sensor_id", "day", "n_readings", "hot_count", "cold_count"
+    )
+    assert_same_rows(hourly, daily.collect())

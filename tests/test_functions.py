@@ -213,3 +213,15 @@ def test_adding_a_reading_never_clears_a_flag(spark, extra):
     more = spark.createDataFrame([(t,) for t in temps + [extra]], "temperature int")
     a, b = rounds.judge(df, []).collect()[0], rounds.judge(more, []).collect()[0]
     assert (a.is_hot <= b.is_hot) and (a.is_cold <= b.is_cold)
+
+
+def test_stuck_days_need_two_equal_readings(spark):
+    from heatwatch.operators.quality import stuck_days
+
+    day = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+    # Made-up readings: sensor 1 frozen at 61, sensor 2 varies, sensor 3 has one reading, 4 has a null.
+    rows = [(1, day, 61), (1, day, 61), (1, day, 61), (2, day, 61), (2, day, 62),
+            (3, day, 70), (4, day, 55), (4, day, None), (4, day, 55), (5, None, 40), (5, None, 40)]
+    df = spark.createDataFrame(rows, "sensor_id long, ts timestamp, temperature int")
+    got = [(r.sensor_id, r.n_readings, r.temperature) for r in stuck_days(df).orderBy("sensor_id").collect()]
+    assert got == [(1, 3, 61), (4, 2, 55)]
