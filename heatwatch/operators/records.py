@@ -73,6 +73,27 @@ def encode_readings(readings: DataFrame, topic: str = TEMPERATURE_TOPIC) -> Data
     )
 
 
+def offset_range(
+    records: DataFrame,
+    partition: int | None = None,
+    starting_offset: int | None = None,
+    ending_offset: int | None = None,
+) -> DataFrame:
+    """Records of one partition (or all) with ``starting_offset <= offset < ending_offset``.
+
+    The filters reach the parquet scan, so a range read skips row groups
+    outside it.
+    """
+    cond = F.lit(True)
+    if partition is not None:
+        cond = cond & (F.col("partition") == F.lit(partition))
+    if starting_offset is not None:
+        cond = cond & (F.col("offset") >= F.lit(starting_offset))
+    if ending_offset is not None:
+        cond = cond & (F.col("offset") < F.lit(ending_offset))
+    return records.where(cond)
+
+
 def dump_lines(records: DataFrame) -> DataFrame:
     """A readable line per record: ``offset = N, key = K, value = V`` (``null`` for nulls)."""
     line = F.concat(

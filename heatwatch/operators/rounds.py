@@ -9,6 +9,8 @@ before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,21 @@ def judge(
     return with_verdict(grouped)
 
 
+def rule_set(
+    readings: DataFrame, keys: list[str | Column], predicates: Mapping[str, Column]
+) -> DataFrame:
+    """Counts and fired flags of any named boolean predicates, per group of ``keys``.
+
+    One aggregation evaluates all predicates (one scan, one shuffle, no join):
+    ``<name>_count`` is how many rows matched and ``<name>_fired`` whether any
+    did. ``n_rows`` counts the group's rows.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.count_if(p).alias(f"{name}_count") for name, p in predicates.items()]
+    out = readings.groupBy(*keys).agg(*aggs)
+    return out.withColumns({f"{name}_fired": F.col(f"{name}_count") > 0 for name in predicates})
+
+
 def daily_verdicts(readings: DataFrame, keys: tuple[str, ...] = ("sensor_id",)) -> DataFrame:
     """Verdict per key and UTC day over counted readings (nulls left out)."""
     counted = with_day(counted_readings(readings))

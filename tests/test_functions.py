@@ -225,3 +225,38 @@ def test_stuck_days_need_two_equal_readings(spark):
     df = spark.createDataFrame(rows, "sensor_id long, ts timestamp, temperature int")
     got = [(r.sensor_id, r.n_readings, r.temperature) for r in stuck_days(df).orderBy("sensor_id").collect()]
     assert got == [(1, 3, 61), (4, 2, 55)]
+
+
+def test_rule_set_counts_any_predicates_in_one_aggregation(spark):
+    df = spark.createDataFrame([(1, 95), (1, 20), (1, 60), (2, 61)], "sensor_id long, temperature int")
+    t = F.col("temperature")
+    preds = {"hot": t >= 90, "freezing": t <= 32, "sixties": t.between(60, 69)}
+    out = rounds.rule_set(df, ["sensor_id"], preds)
+    assert _plan_exchanges(out) == 1
+    got = {r.sensor_id: (r.n_rows, r.hot_count, r.freezing_fired, r.sixties_count) for r in out.collect()}
+    assert got == {1: (3, 1, True, 1), 2: (1, 0, False, 1)}
+
+
+def _plan_exchanges(df) -> int:
+    # the plan before execution: after it, the adaptive plan prints both its final and initial forms
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_offset_range_and_dump(spark):
+    recs = rec.offset_range(_ramp(spark), partition=0, starting_offset=10, ending_offset=13)
+    lines = [r.line for r in rec.dump_lines(recs).orderBy("offset").collect()]
+    assert lines == [f"offset = {o}, key = 1, value = {o}" for o in (10, 11, 12)]
+
+
+def test_payload_files_keep_whole_text_and_skip_empty_files(spark, tmp_path):
+    from heatwatch.sources.landing import read_payload_files
+
+    # Made-up device payloads: a frame with a second line, and an empty landing.
+    (tmp_path / "a.txt").write_bytes(b"50, 51, 52, 53, 54, 55, 56, 57, 58, 90\r\n1, 2\n")
+    (tmp_path / "b.txt").write_bytes(b"")
+    df = read_payload_files(spark, str(tmp_path))
+    rows = df.collect()
+    assert len(rows) == 1 and rows[0].payload.endswith("1, 2\n")
+    parsed = fr.parse_frames(df.withColumns({"frame_id": F.lit(1), "sensor_id": F.lit(1)}))
+    r = fr.frame_verdicts(parsed, ["frame_id"]).collect()[0]
+    assert (r.hot_count, r.verdict) == (1, "hot")
