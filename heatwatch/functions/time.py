@@ -15,9 +15,13 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding toward minus infinity (exact for BIGINT)."""
-    d = F.lit(divisor)
-    return ((value - F.pmod(value, d)) / d).cast("bigint")
+    """Integer division rounding toward minus infinity, exact for any BIGINT.
+
+    ``div`` truncates toward zero; subtracting the non-negative remainder first
+    makes the quotient exact for negative values (times before 1970) too.
+    """
+    d = F.lit(divisor).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, d), d)
 
 
 def utc_date(ts: Column) -> Column:

@@ -15,15 +15,20 @@ from heatwatch.sources.tables import read_events
 
 
 def events_as_readings(events: DataFrame) -> DataFrame:
-    """``(sensor_id, day, temperature)`` from ``(user_id, ts, value)``; incomplete rows left out."""
+    """``(sensor_id, day, temperature)`` from ``(user_id, ts, value)``; incomplete rows left out.
+
+    A floored value outside the INT range is no reading either: it becomes null
+    (and is not counted) instead of failing the whole job.
+    """
+    temperature = F.floor("value").try_cast("int")
     rows = events.where(
         F.col("value").isNotNull() & F.col("ts").isNotNull() & F.col("user_id").isNotNull()
     )
     return rows.select(
         F.col("user_id").alias("sensor_id"),
         F.to_date("ts").alias("day"),
-        F.floor("value").cast("int").alias("temperature"),
-    )
+        temperature.alias("temperature"),
+    ).where(F.col("temperature").isNotNull())
 
 
 def events_sensor_day_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

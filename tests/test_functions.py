@@ -260,3 +260,15 @@ def test_payload_files_keep_whole_text_and_skip_empty_files(spark, tmp_path):
     parsed = fr.parse_frames(df.withColumns({"frame_id": F.lit(1), "sensor_id": F.lit(1)}))
     r = fr.frame_verdicts(parsed, ["frame_id"]).collect()[0]
     assert (r.hot_count, r.verdict) == (1, "hot")
+
+
+def test_days_and_windows_before_1970_and_far_ahead(spark):
+    early = dt.datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=dt.timezone.utc)
+    late = dt.datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(early,), (late,)], "ts timestamp")
+    out = df.select(
+        utc_date(F.col("ts")).alias("d"), F.unix_micros(window_start(F.col("ts"), 2)).alias("w")
+    ).collect()
+    assert out[0].d == dt.date(1969, 12, 31) and out[0].w == -2_000_000
+    assert out[1].d == dt.date(9999, 12, 31)
+    assert out[1].w == (253402300799 // 2 * 2) * 1_000_000
