@@ -39,23 +39,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Private folders handed to local-mode sessions without a checkpoint setting.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir``. When it is unset, a local-mode session
-    gets a fresh private folder (and the setting is filled in); a cluster
-    session raises, because a machine-local folder would not survive the loss
-    of an executor.
+    gets a fresh private folder, the same one for the life of its context; a
+    cluster session raises, because a machine-local folder would not survive
+    the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="heatwatch-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-        return root
+    if sc.master.startswith("local"):
+        return _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="heatwatch-"))
     raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -272,3 +273,31 @@ def test_days_and_windows_before_1970_and_far_ahead(spark):
     assert out[0].d == dt.date(1969, 12, 31) and out[0].w == -2_000_000
     assert out[1].d == dt.date(9999, 12, 31)
     assert out[1].w == (253402300799 // 2 * 2) * 1_000_000
+
+
+def test_local_session_without_checkpoint_setting_gets_a_private_folder(tmp_path):
+    import subprocess
+    import sys
+    import textwrap
+
+    script = textwrap.dedent(
+        """
+        from pyspark.sql import SparkSession
+        from heatwatch.session import checkpoint_root, reliable_checkpoint
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .getOrCreate())
+        assert not spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = checkpoint_root(spark)
+        assert root and root == checkpoint_root(spark)
+        assert reliable_checkpoint(spark.range(5)).count() == 5
+        print("ok", root)
+        """
+    )
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run(
+        [sys.executable, "-c", script], cwd=repo, capture_output=True, text=True, timeout=300,
+        # an empty configuration folder: no default checkpoint setting is read
+        env={**os.environ, "PYTHONPATH": repo, "SPARK_CONF_DIR": str(tmp_path)},
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "ok" in out.stdout
