@@ -5,6 +5,12 @@ landing batch repeats rows, and copies are identical. Every job counts each
 record once: ``unique_records`` drops the copies with an aggregate that runs a
 partial step in every task, so even a record copied many times collapses
 before the shuffle.
+
+Because copies are identical, a ``distinct`` over the record key and the
+columns a job needs is the same as keeping one row per key, and it plans as a
+hash aggregate. (Keeping one row per key with ``first`` of binary and array
+columns would need a sort aggregate.) Naming the columns also keeps the scan
+pruned to them.
 """
 
 from __future__ import annotations
@@ -27,11 +33,21 @@ RECORD_KEY = ["topic", "partition", "offset"]
 TEMPERATURE_TOPIC = "temperature"
 
 
-def unique_records(records: DataFrame, topic: str | None = TEMPERATURE_TOPIC) -> DataFrame:
-    """Records of ``topic`` (all topics when None), each once per (topic, partition, offset)."""
+def unique_records(
+    records: DataFrame,
+    topic: str | None = TEMPERATURE_TOPIC,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Records of ``topic`` (all topics when None), each once per (topic, partition, offset).
+
+    ``columns`` limits the result to the record key and those columns; by
+    default all columns are kept.
+    """
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
-    return records.dropDuplicates(RECORD_KEY)
+    if columns is not None:
+        records = records.select(*RECORD_KEY, *[c for c in columns if c not in RECORD_KEY])
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -41,21 +57,23 @@ def decode_records(records: DataFrame) -> DataFrame:
     invalid or null) and ``is_valid`` says which; ``pos`` is the key read the
     same way; ``sensor_id`` and ``frame_id`` come from the first ``sensor`` and
     ``frame`` headers.
+
+    Fields whose source column is absent (for example ``headers`` when a job
+    selected only values) are left out.
     """
-    key_text = utf8_text(F.col("key"))
-    value_text = utf8_text(F.col("value"))
-    temperature = parse_int(value_text, "int")
-    return records.withColumns(
-        {
-            "key_text": key_text,
-            "value_text": value_text,
-            "sensor_id": header_id(F.col("headers"), "sensor"),
-            "frame_id": header_id(F.col("headers"), "frame"),
-            "pos": parse_int(key_text, "int"),
-            "temperature": temperature,
-            "is_valid": temperature.isNotNull(),
-        }
-    )
+    temperature = parse_int(utf8_text(F.col("value")), "int")
+    fields = {"temperature": temperature, "is_valid": temperature.isNotNull()}
+    if "key" in records.columns:
+        key_text = utf8_text(F.col("key"))
+        fields.update({"key_text": key_text, "pos": parse_int(key_text, "int")})
+    if "headers" in records.columns:
+        fields.update(
+            {
+                "sensor_id": header_id(F.col("headers"), "sensor"),
+                "frame_id": header_id(F.col("headers"), "frame"),
+            }
+        )
+    return records.withColumns(fields)
 
 
 def encode_readings(readings: DataFrame, topic: str = TEMPERATURE_TOPIC) -> DataFrame:

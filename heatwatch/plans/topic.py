@@ -52,8 +52,15 @@ _WINDOWS = f"""
 """
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.decode_records(rec.unique_records(read_topic_records(spark, data_dir)))
+def _decoded(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Unique temperature records with the given columns, decoded."""
+    unique = rec.unique_records(read_topic_records(spark, data_dir), columns=columns)
+    return rec.decode_records(unique)
+
+
+# Columns each kind of job needs from a record.
+_VALUES = ["value", "timestamp"]
+_WITH_HEADERS = ["key", "value", "timestamp", "headers"]
 
 
 def dedup_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +75,7 @@ SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_records
 
 def topic_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature record as ``offset = N, key = K, value = V``."""
-    unique = rec.unique_records(read_topic_records(spark, data_dir))
+    unique = rec.unique_records(read_topic_records(spark, data_dir), columns=["key", "value"])
     return rec.dump_lines(unique)
 
 
@@ -82,7 +89,7 @@ FROM ({_UNIQUE})
 
 def topic_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature records as typed readings with sensor, frame, position and validity."""
-    return _decoded(spark, data_dir).select(
+    return _decoded(spark, data_dir, _WITH_HEADERS).select(
         "partition", "offset", "timestamp", "sensor_id", "frame_id", "pos", "temperature",
         "is_valid",
     )
@@ -97,7 +104,7 @@ FROM ({_DECODED})
 
 def topic_window_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per two-second round of record time; invalid values counted, not judged."""
-    return rec.window_verdicts(_decoded(spark, data_dir), ROUND_SECONDS)
+    return rec.window_verdicts(_decoded(spark, data_dir, _VALUES), ROUND_SECONDS)
 
 
 TOPIC_WINDOW_VERDICTS_SQL = f"""
@@ -110,7 +117,7 @@ FROM ({_WINDOWS}) WHERE n_readings > 0
 
 def topic_window_verdicts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-second rounds where any invalid value voids the whole round."""
-    return rec.window_verdicts(_decoded(spark, data_dir), ROUND_SECONDS, strict=True)
+    return rec.window_verdicts(_decoded(spark, data_dir, _VALUES), ROUND_SECONDS, strict=True)
 
 
 TOPIC_WINDOW_VERDICTS_STRICT_SQL = f"""
@@ -123,7 +130,7 @@ FROM ({_WINDOWS}) WHERE n_invalid = 0
 
 def round_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply sentence of each two-second round of temperature records."""
-    rounds = rec.window_verdicts(_decoded(spark, data_dir), ROUND_SECONDS)
+    rounds = rec.window_verdicts(_decoded(spark, data_dir, _VALUES), ROUND_SECONDS)
     return rec.round_messages(rounds, ["window_start"])
 
 
@@ -135,7 +142,7 @@ FROM (SELECT window_start, {_VERDICT} AS verdict FROM ({_WINDOWS}) WHERE n_readi
 
 def topic_frame_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames reassembled from records by their headers, judged, with position coverage."""
-    return rec.frame_verdicts(_decoded(spark, data_dir))
+    return rec.frame_verdicts(_decoded(spark, data_dir, ["key", "value", "headers"]))
 
 
 TOPIC_FRAME_VERDICTS_SQL = f"""
@@ -157,7 +164,7 @@ WHERE n_readings > 0
 
 def record_key_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, valid readings and rule matches per record key (position in the frame)."""
-    return rec.key_rule_counts(_decoded(spark, data_dir))
+    return rec.key_rule_counts(_decoded(spark, data_dir, ["key", "value"]))
 
 
 RECORD_KEY_RULE_COUNTS_SQL = f"""
@@ -193,7 +200,7 @@ FROM u GROUP BY topic, "partition"
 
 def topic_sensor_daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict per sensor header and UTC day over valid temperature records."""
-    return rec.sensor_daily_verdicts(_decoded(spark, data_dir))
+    return rec.sensor_daily_verdicts(_decoded(spark, data_dir, ["value", "timestamp", "headers"]))
 
 
 TOPIC_SENSOR_DAILY_VERDICTS_SQL = f"""
