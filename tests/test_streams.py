@@ -290,3 +290,25 @@ def test_landing_survives_restart(spark):
     )
     sql_dir = os.path.join(data_root(), "sf0.001")
     assert_same_rows(got, duckdb_rows(sql_dir, streams.ARCHIVE_TOPIC_READINGS_SQL))
+
+
+def test_topic_stream_from_landed_record_files(spark):
+    from heatwatch.sources.landing import read_topic_stream
+
+    source = _record_batches([["95", "95"], ["31"]])
+    stream = read_topic_stream(spark, landed_path=os.path.join(source, "topic_records.parquet"),
+                               options={"maxFilesPerTrigger": "1"})
+    run = tempfile.mkdtemp(prefix="landed-")
+    query = topic_streams.analyze_rounds(
+        stream, f"{run}/verdicts", f"{run}/alerts", f"{run}/ckpt", trigger=AVAILABLE_NOW
+    )
+    await_completion(query)
+    got = topic_streams.read_round_verdicts(spark, f"{run}/verdicts").orderBy("batch_id").collect()
+    assert [(r.n_readings, r.verdict) for r in got] == [(2, "hot"), (1, "cold")]
+
+
+def test_topic_stream_needs_a_source(spark):
+    from heatwatch.sources.landing import read_topic_stream
+
+    with pytest.raises(ValueError):
+        read_topic_stream(spark)
