@@ -5,6 +5,9 @@ the verdict table's partitions for the days the batch touches. Late readings
 therefore revise old days; no reading is dropped for lateness, and the table
 holds one row per (sensor, day) at all times. The table itself is the state,
 so the stream keeps no state store.
+
+The table is partitioned by day and by a hash bucket of the sensor id. A late
+reading rewrites only its sensor's bucket of the old day, not the whole day.
 """
 
 from __future__ import annotations
@@ -15,15 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import types as T
+
 from heatwatch.functions.rules import rule_counts, with_verdict
 from heatwatch.operators.rounds import counted_readings, with_day
-from heatwatch.sources.sinks import DAILY_VERDICTS, read_daily_verdicts
+from heatwatch.sources.sinks import DAILY_VERDICTS, read_back
 from heatwatch.streaming.runner import merge_counts, start_batches
 
 COUNTS = ["n_readings", "hot_count", "cold_count"]
+BUCKETS = 16
+SENSOR_DAYS = T.StructType([*DAILY_VERDICTS.fields, T.StructField("bucket", T.IntegerType())])
+
 
+def sensor_bucket(buckets: int = BUCKETS):
+    """Hash bucket of the sensor id, a second partition level under the day."""
+    return F.pmod(F.xxhash64("sensor_id"), F.lit(buckets)).cast("int")
 
-def sensor_day_handler(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+
+def sensor_day_handler(
+    table: str, checkpoint: str, buckets: int = BUCKETS
+) -> Callable[[DataFrame, int], None]:
     """The per-micro-batch step: add the batch's sensor-day counts into ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -32,21 +46,31 @@ def sensor_day_handler(table: str, checkpoint: str) -> Callable[[DataFrame, int]
             with_day(counted_readings(batch))
             .groupBy("sensor_id", "day")
             .agg(F.count(t).alias("n_readings"), *[c.alias(n) for n, c in rule_counts(t).items()])
+            .withColumn("bucket", sensor_bucket(buckets))
         )
         merge_counts(
-            delta, table, DAILY_VERDICTS, ["sensor_id", "day"], "day", COUNTS, with_verdict,
-            f"{checkpoint}/staging", batch_id,
+            delta, table, SENSOR_DAYS, ["sensor_id", "day", "bucket"], ["day", "bucket"], COUNTS,
+            with_verdict, f"{checkpoint}/staging", batch_id,
         )
 
     return handle
 
 
 def upsert_sensor_days(
-    readings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    readings: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the stream that upserts sensor-day verdicts into ``table`` (partitioned by day)."""
-    return start_batches(readings, sensor_day_handler(table, checkpoint), checkpoint, trigger)
+    """Start the stream that upserts sensor-day verdicts into ``table``.
+
+    ``buckets`` must stay the same for the life of a table.
+    """
+    handle = sensor_day_handler(table, checkpoint, buckets)
+    return start_batches(readings, handle, checkpoint, trigger)
 
 
 def current_sensor_days(spark: SparkSession, table: str) -> DataFrame:
-    return read_daily_verdicts(spark, table)
+    """The sensor-day verdicts as currently known (without the bucket column)."""
+    return read_back(spark, table, SENSOR_DAYS).drop("bucket")
