@@ -21,7 +21,8 @@ from heatwatch.sources.tables import FRAMES, TOPIC_RECORDS
 
 BASE = "50, 51, 52, 53, 54, 55, 56, 57, 58"
 
-# Frame lines with their expected (hot_count, cold_count, verdict) or reject reason.
+# Frame lines made up for the test, many deliberately malformed, with their expected
+# (hot_count, cold_count, verdict) or reject reason.
 FRAME_CASES = [
     (1, f"{BASE}, 59", (0, 0, "comfortable")),
     (2, f"{BASE}, 90", (1, 0, "hot")),
@@ -78,6 +79,7 @@ def test_first_line_and_tokens(spark):
     assert out[2].toks == [""]
 
 
+# Reading texts made up for the test, most deliberately invalid, with the parsed value.
 INTEGER_CASES = [
     ("90", 90), ("-5", -5), ("+007", 7), ("2147483647", 2147483647),
     ("-2147483648", -2147483648), (" 90", None), ("90 ", None), ("90\n", None),
