@@ -312,3 +312,21 @@ def test_topic_stream_needs_a_source(spark):
 
     with pytest.raises(ValueError):
         read_topic_stream(spark)
+
+
+def test_live_two_second_rounds(spark):
+    from heatwatch.streaming.runner import LIVE
+
+    source = _record_batches([["95"], ["10"]])
+    run = tempfile.mkdtemp(prefix="live-")
+    stream = read_table_stream(spark, source, "topic_records", max_files_per_trigger=1)
+    query = topic_streams.analyze_rounds(
+        stream, f"{run}/verdicts", f"{run}/alerts", f"{run}/ckpt", trigger=LIVE
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = topic_streams.read_round_verdicts(spark, f"{run}/verdicts").orderBy("batch_id").collect()
+    assert [r.verdict for r in got] == ["hot", "cold"]
+    assert len({r.batch_id for r in got}) == 2
