@@ -6,8 +6,12 @@ therefore revise old days; no reading is dropped for lateness, and the table
 holds one row per (sensor, day) at all times. The table itself is the state,
 so the stream keeps no state store.
 
-The table is partitioned by day and by a hash bucket of the sensor id. A late
-reading rewrites only its sensor's bucket of the old day, not the whole day.
+The table is partitioned by day and by a hash bucket of the sensor id. With
+more than one bucket, a late reading rewrites only its sensor's bucket of the
+old day, not the whole day. Size ``buckets`` so that one (day, bucket)
+partition holds about 100 MB: a day partition holds one row per sensor, so
+small fleets want a single bucket and fleets of many millions of sensors want
+tens to hundreds. The count must stay the same for the life of a table.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from heatwatch.sources.sinks import DAILY_VERDICTS, read_back
 from heatwatch.streaming.runner import merge_counts, start_batches
 
 COUNTS = ["n_readings", "hot_count", "cold_count"]
-BUCKETS = 16
+BUCKETS = 1
 SENSOR_DAYS = T.StructType([*DAILY_VERDICTS.fields, T.StructField("bucket", T.IntegerType())])
 
 

@@ -50,14 +50,15 @@ def _land(source: str, name: str, pieces: list, start: int) -> None:
         pq.write_table(piece, os.path.join(source, f"{name}.parquet", f"part-{start + i:03d}.parquet"))
 
 
-def test_sensor_day_upsert_survives_restart(spark):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_sensor_day_upsert_survives_restart(spark, buckets):
     source, pieces = _split_table("sensor_readings", 4)
     run = tempfile.mkdtemp(prefix="upsert-")
     table, ckpt = f"{run}/table", f"{run}/ckpt"
     _land(source, "sensor_readings", pieces[:2], 0)
     for landed in (2, 4):
         stream = read_table_stream(spark, source, "sensor_readings", max_files_per_trigger=1)
-        await_completion(daily.upsert_sensor_days(stream, table, ckpt, AVAILABLE_NOW))
+        await_completion(daily.upsert_sensor_days(stream, table, ckpt, AVAILABLE_NOW, buckets))
         if landed == 2:
             _land(source, "sensor_readings", pieces[2:], 2)
     got = daily.current_sensor_days(spark, table).select(
