@@ -574,3 +574,57 @@ FROM (SELECT s.site, to_timestamp(floor(epoch_us(r.ts) / 3600000000) * 3600) AS
       FROM ({_COUNTED}) r JOIN sensors s ON r.sensor_id = s.sensor_id
       GROUP BY ALL)
 """
+
+
+# Default plausible range of an outdoor temperature reading in degrees Fahrenheit;
+# readings outside it (error codes, spikes) are set aside by plausible_daily_verdicts.
+PLAUSIBLE_LOW = -60
+PLAUSIBLE_HIGH = 150
+
+
+def plausible_daily_verdicts(
+    spark: SparkSession, data_dir: str, low: int = PLAUSIBLE_LOW, high: int = PLAUSIBLE_HIGH
+) -> DataFrame:
+    """Daily verdicts over physically plausible readings, next to the verdict over all readings.
+
+    Readings outside ``[low, high]`` (device error codes, spikes) are counted
+    in ``n_discarded`` and left out of the verdict; ``verdict`` is null when a
+    day holds nothing plausible. ``raw_verdict`` is the verdict over every
+    reading, as the rules alone give it.
+    """
+    hot, cold = default_rules()
+    t = F.col("temperature")
+    ok = t.between(low, high)
+    days = rounds.with_day(rounds.counted_readings(read_readings(spark, data_dir)))
+    counts = days.groupBy("sensor_id", "day").agg(
+        F.count_if(ok).alias("n_readings"),
+        F.count_if(~ok).alias("n_discarded"),
+        F.count_if(ok & hot.matches(t)).alias("hot_count"),
+        F.count_if(ok & cold.matches(t)).alias("cold_count"),
+        F.count_if(hot.matches(t)).alias("raw_hot"),
+        F.count_if(cold.matches(t)).alias("raw_cold"),
+    )
+    is_hot, is_cold = F.col("hot_count") > 0, F.col("cold_count") > 0
+    return counts.select(
+        "sensor_id", "day", "n_readings", "n_discarded", "hot_count", "cold_count",
+        is_hot.alias("is_hot"), is_cold.alias("is_cold"),
+        F.when(F.col("n_readings") > 0, classify(is_hot, is_cold)).alias("verdict"),
+        classify(F.col("raw_hot") > 0, F.col("raw_cold") > 0).alias("raw_verdict"),
+    )
+
+
+PLAUSIBLE_DAILY_VERDICTS_SQL = f"""
+SELECT sensor_id, day, n_readings, n_discarded, hot_count, cold_count,
+       hot_count > 0 AS is_hot, cold_count > 0 AS is_cold,
+       CASE WHEN n_readings = 0 THEN NULL ELSE {_VERDICT} END AS verdict,
+       CASE WHEN raw_hot > 0 AND raw_cold > 0 THEN 'strange' WHEN raw_hot > 0 THEN 'hot'
+            WHEN raw_cold > 0 THEN 'cold' ELSE 'comfortable' END AS raw_verdict
+FROM (SELECT sensor_id, day,
+             count(*) FILTER (WHERE temperature BETWEEN -60 AND 150) AS n_readings,
+             count(*) FILTER (WHERE temperature NOT BETWEEN -60 AND 150) AS n_discarded,
+             count(*) FILTER (WHERE temperature BETWEEN -60 AND 150 AND temperature >= 90) AS hot_count,
+             count(*) FILTER (WHERE temperature BETWEEN -60 AND 150 AND temperature <= 32) AS cold_count,
+             count(*) FILTER (WHERE temperature >= 90) AS raw_hot,
+             count(*) FILTER (WHERE temperature <= 32) AS raw_cold
+      FROM ({_COUNTED}) GROUP BY sensor_id, day)
+"""

@@ -34,6 +34,7 @@ JOBS = [
     "error_code_verdicts",
     "sensor_stuck_days",
     "site_hourly_verdicts",
+    "plausible_daily_verdicts",
 ]
 
 
