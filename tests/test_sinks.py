@@ -66,3 +66,22 @@ def test_landing_quarantines_with_reasons(spark):
     assert [(q.offset, q.reason) for q in quarantined] == [
         (1, "no_sensor"), (2, "bad_value"), (3, "no_sensor")
     ]
+
+
+def test_plausible_verdicts_set_aside_codes_and_spikes(spark):
+    from heatwatch.plans.archive import plausible_daily_verdicts
+    from heatwatch.sources.tables import SENSOR_READINGS
+
+    day = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
+    other = dt.datetime(2026, 3, 3, 8, tzinfo=dt.timezone.utc)
+    # Made-up readings: an error code and a spike beside normal values, and a day of nothing plausible.
+    rows = [(1, day, 60, None, None, day), (1, day, -999, None, None, day),
+            (1, day, 900, None, None, day), (1, day, None, None, None, day),
+            (2, other, -999, None, None, other)]
+    folder = tempfile.mkdtemp(prefix="plausible-")
+    spark.createDataFrame(rows, SENSOR_READINGS).write.parquet(os.path.join(folder, "sensor_readings.parquet"))
+    got = {
+        r.sensor_id: (r.n_readings, r.n_discarded, r.verdict, r.raw_verdict)
+        for r in plausible_daily_verdicts(spark, folder).collect()
+    }
+    assert got == {1: (1, 2, "comfortable", "strange"), 2: (0, 1, None, "cold")}
