@@ -78,3 +78,21 @@ def longest_streak(days: DataFrame, key: str = "sensor_id", day: str = "day") ->
         ).alias("best")
     )
     return best.select(key, "best.streak_start", "best.streak_end", "best.n_days")
+
+
+def streak_alerts(days: DataFrame, length: int, key: str = "sensor_id", day: str = "day") -> DataFrame:
+    """The day on which each run of consecutive calendar days reaches ``length`` days.
+
+    Runs are found as in ``longest_streak``; within a run, days are numbered
+    from its start, and the day numbered ``length`` raises the alert (one per
+    run that long). Output: key, ``day``, ``streak_start``.
+    """
+    w = Window.partitionBy(key).orderBy(day)
+    numbered = days.select(key, day).withColumn(
+        "run", F.date_sub(F.col(day), F.row_number().over(w).cast("int"))
+    )
+    in_run = Window.partitionBy(key, "run").orderBy(day)
+    positioned = numbered.withColumns(
+        {"position": F.row_number().over(in_run), "streak_start": F.min(day).over(in_run)}
+    )
+    return positioned.where(F.col("position") == length).select(key, day, "streak_start")

@@ -628,3 +628,25 @@ FROM (SELECT sensor_id, day,
              count(*) FILTER (WHERE temperature <= 32) AS raw_cold
       FROM ({_COUNTED}) GROUP BY sensor_id, day)
 """
+
+
+# Consecutive hot days after which a sensor raises a streak alert.
+HOT_STREAK_ALERT_DAYS = 3
+
+
+def hot_streak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per sensor and run of consecutive hot days, on the day the run reaches three days."""
+    daily = rounds.daily_verdicts(read_readings(spark, data_dir))
+    return reports.streak_alerts(daily.where("is_hot"), HOT_STREAK_ALERT_DAYS)
+
+
+HOT_STREAK_ALERTS_SQL = f"""
+SELECT sensor_id, day, streak_start FROM (
+  SELECT sensor_id, day, run,
+         row_number() OVER (PARTITION BY sensor_id, run ORDER BY day) AS position,
+         min(day) OVER (PARTITION BY sensor_id, run) AS streak_start
+  FROM (SELECT sensor_id, day,
+               day - CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY day) AS INTEGER) AS run
+        FROM ({_DAILY}) WHERE is_hot))
+WHERE position = 3
+"""

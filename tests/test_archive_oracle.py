@@ -35,6 +35,7 @@ JOBS = [
     "sensor_stuck_days",
     "site_hourly_verdicts",
     "plausible_daily_verdicts",
+    "hot_streak_alerts",
 ]
 
 

@@ -303,3 +303,10 @@ def test_local_session_without_checkpoint_setting_gets_a_private_folder(tmp_path
     )
     assert out.returncode == 0, out.stderr[-2000:]
     assert "ok" in out.stdout
+
+
+def test_streak_alert_on_the_day_a_run_reaches_its_length(spark):
+    days = [2, 3, 4, 5, 7, 8, 10, 11, 12]
+    df = spark.createDataFrame([(1, dt.date(2026, 3, d)) for d in days], "sensor_id long, day date")
+    got = [(r.day.day, r.streak_start.day) for r in reports.streak_alerts(df, 3).orderBy("day").collect()]
+    assert got == [(4, 2), (12, 10)]
