@@ -650,3 +650,23 @@ SELECT sensor_id, day, streak_start FROM (
         FROM ({_DAILY}) WHERE is_hot))
 WHERE position = 3
 """
+
+
+def sensor_daily_profile(
+    spark: SparkSession, data_dir: str, low: int = PLAUSIBLE_LOW, high: int = PLAUSIBLE_HIGH
+) -> DataFrame:
+    """Per sensor-day over plausible readings: count, minimum, approximate median, maximum.
+
+    The median comes from a mergeable quantile sketch (rank error about 1/10,000),
+    so a sensor that sends a large share of all readings is summarised per task
+    and never gathered whole into one place.
+    """
+    t = F.col("temperature")
+    days = rounds.with_day(rounds.counted_readings(read_readings(spark, data_dir)))
+    plausible = days.where(t.between(low, high))
+    return plausible.groupBy("sensor_id", "day").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.min(t).alias("min_temperature"),
+        F.percentile_approx(t, 0.5, 10_000).alias("median_temperature"),
+        F.max(t).alias("max_temperature"),
+    )

@@ -41,3 +41,23 @@ def test_delay_quantiles_within_rank_error(spark, data_dir):
             hi = bisect.bisect_right(values, q + 1e-6)
             # some rank of q among the sorted delays lies within 0.01 n of p n
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1, (r.day, p, q)
+
+
+PROFILE = """
+SELECT sensor_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*), min(temperature),
+       max(temperature), list(temperature ORDER BY temperature)
+FROM sensor_readings
+WHERE ts IS NOT NULL AND temperature BETWEEN -60 AND 150 GROUP BY ALL
+"""
+
+
+def test_daily_profile_median_within_rank_error(spark, data_dir):
+    exact = {(s, d): (n, lo, hi, v) for s, d, n, lo, hi, v in duckdb_rows(data_dir, PROFILE)}
+    got = archive.sensor_daily_profile(spark, data_dir).collect()
+    assert {(r.sensor_id, r.day) for r in got} == set(exact)
+    for r in got:
+        n, lo, hi, values = exact[(r.sensor_id, r.day)]
+        assert (r.n_readings, r.min_temperature, r.max_temperature) == (n, lo, hi)
+        first = bisect.bisect_left(values, r.median_temperature)
+        last = bisect.bisect_right(values, r.median_temperature)
+        assert first - 0.01 * n - 1 <= 0.5 * n <= last + 0.01 * n + 1
