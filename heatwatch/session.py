@@ -94,3 +94,9 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return df.checkpoint(eager=True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that exists)."""
+    fs, p = _hadoop_path(spark, path)
+    fs.create(p, True).close()

@@ -331,3 +331,19 @@ def test_live_two_second_rounds(spark):
     got = topic_streams.read_round_verdicts(spark, f"{run}/verdicts").orderBy("batch_id").collect()
     assert [r.verdict for r in got] == ["hot", "cold"]
     assert len({r.batch_id for r in got}) == 2
+
+
+def test_replay_after_a_completed_stage_reuses_it(spark):
+    """A batch whose staging finished is replayed from the staged rows, not merged again."""
+    run = tempfile.mkdtemp(prefix="stage-")
+    readings = spark.createDataFrame(
+        [(1, dt.datetime(2026, 3, 2, 1), 95, None, None, dt.datetime(2026, 3, 2, 1))],
+        SCHEMAS["sensor_readings"],
+    )
+    handle = daily.sensor_day_handler(f"{run}/table", f"{run}/ckpt")
+    handle(readings, 0)
+    assert os.path.exists(f"{run}/ckpt/staging/batch_0.complete")
+    # the same batch again, as after a failure between staging and the table update
+    handle(readings, 0)
+    rows = daily.current_sensor_days(spark, f"{run}/table").collect()
+    assert [(r.n_readings, r.verdict) for r in rows] == [(1, "hot")]
