@@ -95,3 +95,11 @@ def test_climate_clusters_recover_separated_climates(spark):
         by_cluster.setdefault(r.cluster, set()).add(truth[r.sensor_id])
     assert all(len(v) == 1 for v in by_cluster.values())
     assert [by_cluster[i].pop() for i in range(3)] == ["cold", "mild", "hot"]
+
+
+def test_flagship_runs_in_two_generated_code_stages(spark, smallest):
+    df = archive.daily_sensor_verdicts(spark, smallest)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert "*(1) HashAggregate" in final and "*(2) HashAggregate" in final
+    assert "*(1) Filter" in final and "*(2) Project" in final
