@@ -101,7 +101,9 @@ def frame_completeness(readings: DataFrame, frame_size: int = 10) -> DataFrame:
     """
     full = (1 << frame_size) - 1
     pos = F.col("pos")
-    bit = F.when(pos.between(0, frame_size - 1), F.call_function("shiftleft", F.lit(1), pos)).otherwise(F.lit(0))
+    bit = F.when(
+        pos.between(0, frame_size - 1), F.call_function("shiftleft", F.lit(1), pos)
+    ).otherwise(F.lit(0))
     frames = (
         readings.where(F.col("frame_id").isNotNull())
         .groupBy("sensor_id", "frame_id")
