@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +48,14 @@ def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
     Later steps start from the files, so a lost executor costs no
     recomputation, and Spark knows the table's real size when it plans joins.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -64,3 +67,24 @@ def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
 def bound_python_batches(spark: SparkSession, texts: int = 1000) -> None:
     """Hand Python at most ``texts`` rows at once, so that long texts don't fill its memory."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(texts))
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a slice holds about ``max_bytes`` of the text column, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // max_bytes
+        starts = np.flatnonzero(np.diff(piece, prepend=-1))
+        for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The white-space separated words of texts: places in a list of distinct words, that list, and words per text.
+
+    The list may hold an empty word, which stands for white space at a text's
+    ends and is not a word. Null texts have no words.
+    """
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    coded = words.flatten().dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary, words.value_lengths().to_numpy()

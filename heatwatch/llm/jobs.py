@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm import decontamination, line_rules, mixing
+from heatwatch.llm import decontamination, line_rules, mixing, simhash, token_files
 from heatwatch.llm.common import read_text_table
+from heatwatch.session import new_run_dir
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +40,25 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of one training mixture, once per use, with the place of each use in the training order."""
     mixed = mixing.mix_sources(read_text_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", "mix.*")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    groups = simhash.near_duplicate_groups(read_text_table(spark, data_dir, "documents"), shingle=4, max_bits=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Writes token files of ``docs`` under the checkpoint folder and returns their index, read from the files.
+
+    The tokenizer is ``word_bpe_49k.json`` of the folder in TOKENIZER_DIR unless given.
+    """
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.token_file_index(spark, path)
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in token files of the corpus."""
+    return encode_documents(read_text_table(spark, data_dir, "documents"))
