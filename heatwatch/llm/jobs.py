@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm import decontamination, line_rules, mixing, simhash, token_files
+from heatwatch.llm import decontamination, html_text, line_rules, mixing, simhash, token_counts, token_files, toxicity
 from heatwatch.llm.common import read_text_table
 from heatwatch.session import new_run_dir
 
@@ -62,3 +62,28 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum in token files of the corpus."""
     return encode_documents(read_text_table(spark, data_dir, "documents"))
+
+
+def documents_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, learned from labels of four fifths of the ids."""
+    docs = read_text_table(spark, data_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), documents_toxicity_model(spark, docs, data_dir), score="score")
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier of `documents_toxicity`: ids whose checksum is divisible by five are held out."""
+    labels = read_text_table(spark, data_dir, "labels").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
+    return toxicity.train_toxicity(toxicity.labelled_sample(docs, labels))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document, under ``piece_bpe_32k.model`` of the folder in TOKENIZER_DIR."""
+    vocabulary = token_counts.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(read_text_table(spark, data_dir, "documents"), vocabulary)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(read_text_table(spark, data_dir, "pages"))
