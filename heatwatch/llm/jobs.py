@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwatch.llm import decontamination, html_text, line_rules, mixing, simhash, token_counts, token_files, toxicity
+from heatwatch.llm import decontamination, hidden_markov, html_text, line_rules, mixing, simhash, token_counts, token_files, toxicity
 from heatwatch.llm.common import read_text_table
 from heatwatch.session import new_run_dir
 
@@ -87,3 +87,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract_text(read_text_table(spark, data_dir, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a hidden Markov model of six sevenths of the ids."""
+    docs = read_text_table(spark, data_dir, "documents")
+    scored = hidden_markov.score_texts(docs, learns=F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+    return scored.select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

@@ -98,7 +98,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id"
             real = np.array([c > 0 for c, _ in best], float)
             row = np.repeat(np.arange(batch.num_rows), per_text)
             total = lambda values: np.bincount(row, values[places], minlength=batch.num_rows)
-            columns = [batch.column(0), *(pa.array(total(v).astype(np.int64)) for v in (real, tokens)), pa.array(total(scores))]
+            columns = [batch.column(0), *(pa.array(total(v).astype(np.int64)) for v in (real, tokens)), pa.array(total(scores).astype(float))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_tokens", "log_prob"])
 
     kind = docs.schema[doc_id].dataType.simpleString()

@@ -44,7 +44,8 @@ def ngrams(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             keys.append(key[at[inside]])
     if not rows:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    pairs = np.unique(np.concatenate(rows).astype(np.int64) << HASH_BITS | np.concatenate(keys))
+    pairs = np.sort(np.concatenate(rows).astype(np.int64) << HASH_BITS | np.concatenate(keys))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
 
 
@@ -68,7 +69,11 @@ class ToxicityModel:
 
 
 def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, y: np.ndarray, n: int, ridge: float, steps: int) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge logistic regression on sparse rows, by accelerated gradient steps."""
+    """Weights and intercept of a ridge logistic regression on sparse rows, by accelerated gradient steps.
+
+    Both labels have the same total weight, however rare one is.
+    """
+    share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
     w = v = np.zeros(n + 1)
     rows = np.concatenate((rows, np.arange(len(y))))
     columns = np.concatenate((columns, np.full(len(y), n)))
@@ -77,14 +82,14 @@ def fit_logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, y: n
     # the largest curvature, by power iteration
     u = np.ones(n + 1)
     for _ in range(20):
-        u = np.bincount(columns, values * np.bincount(rows, values * u[columns], len(y))[rows], n + 1)
+        u = np.bincount(columns, values * (share * np.bincount(rows, values * u[columns], len(y)))[rows], n + 1)
         size = np.linalg.norm(u)
         u /= size
-    rate = 1 / (0.25 * 1.1 * size / len(y) + ridge)
+    rate = 1 / (0.25 * 1.1 * size + ridge)
     for k in range(steps):
         z = np.bincount(rows, values * v[columns], len(y))
-        error = 1 / (1 + np.exp(-np.clip(z, -40, 40))) - y
-        step = v - rate * (np.bincount(columns, values * error[rows], n + 1) / len(y) + penalty * v)
+        error = share * (1 / (1 + np.exp(-np.clip(z, -40, 40))) - y)
+        step = v - rate * (np.bincount(columns, values * error[rows], n + 1) + penalty * v)
         v = step + k / (k + 3) * (step - w)
         w = step
     return w[:-1], float(w[-1])
@@ -123,8 +128,7 @@ def train_toxicity(
     counts = rows.mapInArrow(count, "key bigint, toxic bigint, other bigint").groupBy("key").agg(
         (F.sum("toxic") + 1).alias("p"), (F.sum("other") + 1).alias("q")
     )
-    mass = counts.agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
-    mass = mass.first()
+    mass = counts.agg(F.sum("p").alias("p"), F.sum("q").alias("q")).first()
     ratio = F.log(F.col("p") / F.lit(float(mass["p"]))) - F.log(F.col("q") / F.lit(float(mass["q"])))
     certainty = F.abs(ratio) / F.sqrt(1 / F.col("p") + 1 / F.col("q"))
     best = counts.select("key", ratio.alias("ratio"), certainty.alias("c")).orderBy(F.desc("c"), "key").limit(features).collect()

@@ -52,6 +52,7 @@ def test_documents(make_docs):
     assert rows[2] == rows[3] == (0, 0, 0.0)
     assert rows[4][:2] == (50_000, 50_000 * a)
     assert count_tokens(docs.limit(0), VOCABULARY).count() == 0
+    assert count_tokens(make_docs([(1, None)]), VOCABULARY).first()["log_prob"] == 0.0
 
 
 def test_vocabulary_is_a_distribution():
