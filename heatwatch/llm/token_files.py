@@ -14,7 +14,7 @@ file system that Spark knows.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,14 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from heatwatch.llm.common import bound_python_batches, distinct_words, stored, text_slices
 
 #: The sizes, in bytes, of the four values that a control byte describes.
 SIZES = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], np.uint8)
-#: Words that are encoded in one call.
-TOGETHER = 2000
+#: Words whose ids a task remembers.
+REMEMBERED = 300_000
 
 
 def ragged_places(lengths: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -72,61 +72,53 @@ def unpack(control: pa.Array, data: pa.Array, lengths: np.ndarray) -> np.ndarray
     return values
 
 
-def _encode_words(tokenizer: Tokenizer, closing: np.ndarray, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each word, one after another, and how many each has.
+class WordIds(dict):
+    """The ids of words, as unsigned 32-bit numbers, computed on first use.
 
     The tokenizer drops white space and never merges across it, so words can be
-    encoded apart from their texts. A word of Latin-1 letters ends with its first
-    ``closing`` id, which lets many of them share one call.
+    encoded apart from their texts. Latin-1 letters, once lower-cased, pass its other
+    steps as one piece, so such words go straight to its merge rules.
     """
-    plain = np.fromiter((w.isalpha() and max(w) <= "ÿ" for w in words), bool, len(words))
-    letters = [w for w, p in zip(words, plain) if p]
-    joined = [" ".join(letters[i : i + TOGETHER]) for i in range(0, len(letters), TOGETHER)]
-    lengths = np.zeros(len(words), np.int64)
-    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-    flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-    lengths[plain] = np.diff(np.flatnonzero(closing[flat]), prepend=-1)
-    others = tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False)
-    lengths[~plain] = [len(e.ids) for e in others]
-    out = np.zeros(lengths.sum(), np.uint32)
-    is_plain = np.repeat(plain, lengths)
-    out[is_plain] = flat
-    out[~is_plain] = np.fromiter((i for e in others for i in e.ids), np.uint32)
-    return out, lengths
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256)}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and max(word) <= "ÿ":
+            low = word.lower()
+            found = self.merges.tokenize(low if low.isascii() else low.translate(self.letters))
+            ids = array("I", [t.id for t in found]).tobytes()
+        elif word[-1:] in (".", ",") and word[-2:-1].isalpha():  # such a mark is a token of its own
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
 
 
 def text_encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to all their ids and the number of ids of each text.
 
-    For tokenizers that drop white space and mark word ends with ``</w>``. Each
-    distinct word is encoded once per call, whatever its case and with a full
-    stop or comma behind it split off, which is what the tokenizer does too.
+    For byte-level BPE tokenizers that lower-case texts and drop white space.
+    Each distinct word is encoded once.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    vocabulary = tokenizer.get_vocab()
-    closing = np.zeros(max(vocabulary.values()) + 1, bool)
-    closing[[i for w, i in vocabulary.items() if w.endswith("</w>")]] = True
+    word_ids = WordIds(Tokenizer.from_str(tokenizer_json))
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are matched by case
             texts = pc.ascii_lower(texts)
         places, words, per_text = distinct_words(texts)
-        # a final . or , behind a letter is a token of its own
-        ending = pc.match_substring_regex(words, "[a-zA-Z][.,]$")
-        bases = pc.if_else(ending, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
-        marks = pc.if_else(ending, pc.utf8_slice_codeunits(words, -1, 2**31 - 1), "")
-        known = pa.concat_arrays([bases.dictionary.cast(pa.string()), pa.array([".", ","])])
-        ids, lengths = _encode_words(tokenizer, closing, known.to_pylist())
-        starts = np.cumsum(lengths) - lengths
-        n = len(known)
-        base = bases.indices.to_numpy()[places]
-        mark = np.select([pc.equal(marks, m).to_numpy(zero_copy_only=False) for m in ".,"], [n - 2, n - 1], -1)[places]
-        # two pieces a word: the base and the mark, the second often without ids
-        piece = np.stack((base, mark), axis=1).ravel()
-        size = np.where(piece >= 0, lengths[piece], 0)
-        take = np.repeat(starts[piece] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        flat = ids[take]
-        ends = np.concatenate(([0], np.cumsum(size)))[2 * np.concatenate(([0], np.cumsum(per_text)))]
+        lists = [word_ids[w] for w in words.to_pylist()]
+        lengths = np.fromiter(map(len, lists), np.int32, len(lists)) // 4
+        ids = np.frombuffer(b"".join(lists), np.uint32)
+        size = lengths[places]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        take = np.arange(ends[-1], dtype=np.int32)
+        take += np.repeat(((np.cumsum(lengths) - lengths)[places] - ends[:-1]).astype(np.int32), size)
+        flat, ends = ids[take], ends[np.concatenate(([0], np.cumsum(per_text)))]
         counts = np.diff(ends)
         if end_id is None:
             return flat, counts
