@@ -49,7 +49,7 @@ def judge(
 
     Output: the keys, ``n_readings`` (non-null readings), one ``<rule>_count``
     per rule, any ``extra`` aggregates, then ``is_hot``, ``is_cold`` and
-    ``verdict``. With no keys the whole input is one round; an empty input then
+    ``verdict`` if the rules include ``hot`` and ``cold``. With no keys the whole input is one round; an empty input then
     gives no row (not a comfortable round of zero readings).
     """
     rules = rules if rules is not None else default_rules()
@@ -60,7 +60,7 @@ def judge(
     grouped = readings.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
     if not keys:
         grouped = grouped.where(F.col("n_readings") > 0)
-    return with_verdict(grouped)
+    return with_verdict(grouped) if {"hot", "cold"} <= {r.name for r in rules} else grouped
 
 
 def rule_set(

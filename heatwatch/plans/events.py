@@ -17,18 +17,16 @@ from heatwatch.sources.tables import read_events
 def events_as_readings(events: DataFrame) -> DataFrame:
     """``(sensor_id, day, temperature)`` from ``(user_id, ts, value)``; incomplete rows left out.
 
-    A floored value outside the INT range is no reading either: it becomes null
-    (and is not counted) instead of failing the whole job.
+    A value that is not a number counts as missing. ``temperature`` is a BIGINT, so large values stay readings.
     """
-    temperature = F.floor("value").try_cast("int")
     rows = events.where(
-        F.col("value").isNotNull() & F.col("ts").isNotNull() & F.col("user_id").isNotNull()
+        F.col("value").isNotNull() & ~F.isnan("value") & F.col("ts").isNotNull() & F.col("user_id").isNotNull()
     )
     return rows.select(
         F.col("user_id").alias("sensor_id"),
         F.to_date("ts").alias("day"),
-        temperature.alias("temperature"),
-    ).where(F.col("temperature").isNotNull())
+        F.floor("value").alias("temperature"),
+    )
 
 
 def events_sensor_day_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +42,8 @@ SELECT sensor_id, day, n_readings, hot_count, cold_count,
             WHEN hot_count > 0 THEN 'hot' WHEN cold_count > 0 THEN 'cold'
             ELSE 'comfortable' END AS verdict
 FROM (SELECT user_id AS sensor_id, CAST(ts AS DATE) AS day, count(*) AS n_readings,
-             count(*) FILTER (WHERE CAST(floor(value) AS INTEGER) >= 90) AS hot_count,
-             count(*) FILTER (WHERE CAST(floor(value) AS INTEGER) <= 32) AS cold_count
-      FROM events WHERE value IS NOT NULL AND ts IS NOT NULL AND user_id IS NOT NULL
+             count(*) FILTER (WHERE floor(value) >= 90) AS hot_count,
+             count(*) FILTER (WHERE floor(value) <= 32) AS cold_count
+      FROM events WHERE value IS NOT NULL AND NOT isnan(value) AND ts IS NOT NULL AND user_id IS NOT NULL
       GROUP BY ALL)
 """

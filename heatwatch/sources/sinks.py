@@ -85,13 +85,13 @@ def publish_records(
 ) -> None:
     """Publish bus records to a topic or a records folder.
 
-    ``fmt="kafka"`` sends ``key``, ``value`` and ``topic`` through Spark's
+    ``fmt="kafka"`` sends ``key``, ``value``, ``topic`` and ``headers`` through Spark's
     Kafka sink (``target`` is then the bootstrap servers; delivery is at least
     once). Any file format writes a folder, replacing its content, so a rerun
     does not duplicate records.
     """
     if fmt == "kafka":
-        writer = records.select("key", "value", "topic").write.format("kafka")
+        writer = records.select(*[c for c in ("key", "value", "topic", "headers") if c in records.columns]).write.format("kafka")
         writer = writer.option("kafka.bootstrap.servers", target)
         for k, v in (options or {}).items():
             writer = writer.option(k, v)

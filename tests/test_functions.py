@@ -251,16 +251,18 @@ def test_offset_range_and_dump(spark):
     assert lines == [f"offset = {o}, key = 1, value = {o}" for o in (10, 11, 12)]
 
 
-def test_payload_files_keep_whole_text_and_skip_empty_files(spark, tmp_path):
+def test_payload_files_keep_whole_text_and_name_their_frame(spark, tmp_path):
     from heatwatch.sources.landing import read_payload_files
 
-    # Made-up device payloads: a frame with a second line, and an empty landing.
-    (tmp_path / "a.txt").write_bytes(b"50, 51, 52, 53, 54, 55, 56, 57, 58, 90\r\n1, 2\n")
-    (tmp_path / "b.txt").write_bytes(b"")
+    # Made-up device payloads: a frame with a second line, and a blank one of unknown origin.
+    (tmp_path / "7_41.txt").write_bytes(b"50, 51, 52, 53, 54, 55, 56, 57, 58, 90\r\n1, 2\n")
+    (tmp_path / "b.txt").write_bytes(b"\n")
     df = read_payload_files(spark, str(tmp_path))
-    rows = df.collect()
-    assert len(rows) == 1 and rows[0].payload.endswith("1, 2\n")
-    parsed = fr.parse_frames(df.withColumns({"frame_id": F.lit(1), "sensor_id": F.lit(1)}))
+    rows = df.orderBy("source_file").collect()
+    assert [(r.sensor_id, r.frame_id) for r in rows] == [(7, 41), (None, None)]
+    assert rows[0].payload.endswith("1, 2\n") and rows[1].payload == "\n"
+    parsed = fr.parse_frames(df)
+    assert [r.reason for r in fr.rejected(parsed).collect()] == ["short_frame"]
     r = fr.frame_verdicts(parsed, ["frame_id"]).collect()[0]
     assert (r.hot_count, r.verdict) == (1, "hot")
 

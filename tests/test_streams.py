@@ -342,7 +342,7 @@ def test_replay_after_a_completed_stage_reuses_it(spark):
     )
     handle = daily.sensor_day_handler(f"{run}/table", f"{run}/ckpt")
     handle(readings, 0)
-    assert os.path.exists(f"{run}/ckpt/staging/batch_0.complete")
+    assert os.path.exists(f"{run}/ckpt/staging/slot_0/_batch_0.complete")
     # the same batch again, as after a failure between staging and the table update
     handle(readings, 0)
     rows = daily.current_sensor_days(spark, f"{run}/table").collect()
