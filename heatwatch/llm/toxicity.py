@@ -117,7 +117,7 @@ def train_toxicity(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, every = np.zeros((2, 1 << HASH_BITS), np.int64), np.ones(1 << HASH_BITS, bool)
-        for batch in text_slices(batches, 0):
+        for batch in text_slices(batches, 0, 1 << 20):
             toxic = batch.column(1).to_numpy()
             row, key = ngrams(batch.column(0), every)
             for kind in (0, 1):
@@ -160,7 +160,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
-        for batch in text_slices(batches, at):
+        for batch in text_slices(batches, at, 2 << 20):
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(model.score(batch.column(at), table))], [*batch.schema.names, score]
             )
