@@ -183,10 +183,11 @@ def write_token_files(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths), control, data], ["doc_id", "n_tokens", "control", "data"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    packed = tokens.mapInArrow(compress, f"doc_id {id_type}, n_tokens bigint, control binary, data binary")
-    # the second key splits an id that very many rows repeat
-    in_order = packed.repartitionByRange("doc_id", F.crc32("data")).sortWithinPartitions("doc_id")
-    in_order.select(F.spark_partition_id().alias("part"), "*").write.option("compression", "zstd").parquet(f"{path}/tokens")
+    # Spark runs the input of a range partitioning twice, to find the ranges and to split rows by them, so ids are
+    # packed afterwards. The second key splits an id that very many rows repeat.
+    in_order = tokens.repartitionByRange("doc_id", F.crc32("ids")).sortWithinPartitions("doc_id")
+    packed = in_order.mapInArrow(compress, f"doc_id {id_type}, n_tokens bigint, control binary, data binary")
+    packed.select(F.spark_partition_id().alias("part"), "*").write.option("compression", "zstd").parquet(f"{path}/tokens")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
