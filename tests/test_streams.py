@@ -22,6 +22,7 @@ from tests.conftest import assert_same_rows, data_root, duckdb_rows
 
 JOBS = [
     "ingest_frames_to_topic",
+    "live_frame_verdicts",
     "stream_frame_rejects",
     "stream_topic_window_verdicts",
     "archive_topic_readings",
