@@ -7,6 +7,7 @@ replayed landing batch repeated it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatwatch.operators import records as rec
 from heatwatch.sources.tables import read_topic_records
@@ -53,9 +54,13 @@ _WINDOWS = f"""
 
 
 def _decoded(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """Unique temperature records with the given columns, decoded."""
-    unique = rec.unique_records(read_topic_records(spark, data_dir), columns=columns)
-    return rec.decode_records(unique)
+    """Temperature records, each once, as the typed fields of the given columns.
+
+    Copies of a record decode alike, so decoding comes first and only small typed fields are shuffled.
+    """
+    records = read_topic_records(spark, data_dir).where(F.col("topic") == rec.TEMPERATURE_TOPIC)
+    decoded = rec.decode_records(records.select("partition", "offset", *columns))
+    return decoded.drop("key", "value", "headers").distinct()
 
 
 # Columns each kind of job needs from a record.

@@ -55,8 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    if sc.master.startswith("local"):
-        return _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="heatwatch-"))
+    if sc.master == "local" or sc.master.startswith("local["):
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="heatwatch-")
+        return _LOCAL_ROOTS[sc.applicationId]
     raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
 
 

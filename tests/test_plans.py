@@ -103,3 +103,12 @@ def test_flagship_runs_in_two_generated_code_stages(spark, smallest):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert "*(1) HashAggregate" in final and "*(2) HashAggregate" in final
     assert "*(1) Filter" in final and "*(2) Project" in final
+
+
+def test_topic_jobs_shuffle_typed_fields_only(spark, data_dir):
+    """Headers and binary values are decoded before records are deduplicated."""
+    from heatwatch.plans import topic
+
+    plan = topic.topic_frame_verdicts(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert aggregates and not any(f"{c}#" in line.split("], [")[0] for line in aggregates for c in ("headers", "value"))
