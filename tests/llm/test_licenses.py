@@ -59,3 +59,44 @@ def test_no_files_and_clashing_columns(spark):
     files = spark.createDataFrame([(1, "a", GPL, "x", "y")], "doc_id bigint, path string, text string, license string, folder string")
     assert find_licenses(files).first()["license"] == "GPL-3.0"
     assert find_licenses(files.limit(0)).count() == 0
+
+
+HEADER = """/* area.c - areas of shapes
+ * Copyright (C) 2020 A. Person
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+#include <math.h>
+double area(double r) { return M_PI * r * r; }
+"""
+
+
+def test_wrapped_headers_and_identifiers(spark):
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla\n# Public License, v. 2.0. If a copy of the MPL was not distributed\n# with this file, You can obtain one at http://mozilla.org/MPL/2.0/.\n"
+    code = "import os\nfor name in os.listdir():\n    print(name, os.path.getsize(name))\n" * 5
+    texts = {
+        "GPL-3.0": HEADER, "GPL-2.0": HEADER.replace("version 3", "version 2"), "MPL-2.0": mpl + code,
+        "MIT": "// SPDX-License-Identifier: MIT\n" + code, "LGPL-2.1": "/* SPDX-License-Identifier: LGPL-2.1-or-later */\n" + code,
+        None: "// SPDX-License-Identifier: LicenseRef-Other\n" + code,
+    }
+    got = scan(spark, [(i, f"{i}.c", t) for i, t in enumerate(texts.values())])
+    assert [got[i][0] for i in range(len(texts))] == list(texts)
+
+
+def test_whole_licence_files_speak_for_their_folders(spark):
+    full = dict(TEMPLATES[-10:])
+    full["BSD-2-Clause"] = full["BSD-2-Clause"].replace("<year>, <copyright holder>", "2020, A. Person")
+    titles = {"GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.", "MIT": "MIT License\n"}
+    files = [*full.items(), *titles.items()]
+    rows = [r for i, (_, t) in enumerate(files) for r in ((2 * i, f"{i}/COPYING", t), (2 * i + 1, f"{i}/src/a.c", "int a;"))]
+    got = scan(spark, rows)
+    assert [got[2 * i][0] for i in range(len(files))] == [name for name, _ in files]
+    assert [got[2 * i + 1][:2] for i in range(len(files))] == [(name, "folder") for name, _ in files]
