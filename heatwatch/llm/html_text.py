@@ -29,6 +29,8 @@ LINES = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title".split())
 UNSEEN = frozenset("head script style template noscript title iframe object canvas svg audio video datalist".split())
+#: Elements that may stand in the head; any other one ends it, as does text.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Start tags that end open elements, and the elements beyond which they don't look.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "table"}),
@@ -101,12 +103,20 @@ class Page:
     def hidden(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close()
+
     def text(self, raw: str) -> None:
+        if self.counts["head"] and raw.strip():
+            self.leave_head()
         if not self.hidden():
             keep = any(name == "pre" for name, _ in self.open[-8:])
             self.canvases[-1].write(unescape(raw) if "&" in raw else raw, keep)
 
     def start(self, name: str, attributes: str) -> None:
+        if self.counts["head"] and name not in HEAD_PARTS:
+            self.leave_head()
         ends, scope = IMPLIED_ENDS.get(name, ((), ()))
         if name in PARAGRAPHS or name in LINES:
             self.end_all({"p"}, {"table", "td", "th", "button"})
