@@ -111,7 +111,7 @@ class Page:
         if self.counts["head"] and raw.strip():
             self.leave_head()
         if not self.hidden():
-            keep = any(name == "pre" for name, _ in self.open[-8:])
+            keep = self.counts["pre"] > 0
             self.canvases[-1].write(unescape(raw) if "&" in raw else raw, keep)
 
     def start(self, name: str, attributes: str) -> None:
