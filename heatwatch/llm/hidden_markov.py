@@ -1,10 +1,11 @@
 """A hidden Markov language model: latent states emit words, and texts are scored by their exact likelihood.
 
 States emit word classes. Each frequent word is a class of its own; other words
-share classes by their last letters, and a word's share of its class comes from
-corpus counts. So the trained tables have a fixed size, while every word of the
-corpus keeps its own probability. Counts of rare words stay in a distributed
-table and are joined to the texts that hold them.
+share classes by their last letters. So the tables of an iteration have a fixed
+size. After the last one, the states of every word in a shared class are counted
+over the training texts, and divide the class among its words in each state. So
+every word of the corpus has its own probability in each state. Counts of rare
+words stay in a distributed table and are joined to the texts that hold them.
 
 Training is Baum-Welch: each task computes expected counts over its texts, the
 counts are added up across tasks, and the next iteration starts from the sums.
@@ -36,6 +37,8 @@ SUFFIX = 3
 TRAINING_SPAN = 512
 #: Weight, in tokens, of the corpus-wide class shares in each state's emissions.
 PRIOR_TOKENS = 10_000.0
+#: Weight, in tokens, of the states of its class in those of a word.
+WORD_PRIOR = 1.0
 #: Tokens that one recursion holds at a time.
 TOGETHER = 1 << 20
 
@@ -64,6 +67,19 @@ class Chain:
     emit: np.ndarray
 
 
+@dataclass(frozen=True)
+class Shares:
+    """How the words of shared classes divide them in each state.
+
+    In a state, a word has ``(count + prior) / total`` of its class. The counts of
+    dictionary words are in ``counts``, followed by a row of zeros for unknown words.
+    """
+
+    counts: np.ndarray
+    prior: np.ndarray
+    total: np.ndarray
+
+
 def ending_class(word: str) -> int:
     return 1 + FREQUENT + zlib.crc32(word[-SUFFIX:].encode("utf-8", "surrogatepass")) % ENDINGS
 
@@ -114,9 +130,9 @@ def encode_texts(docs: DataFrame, words: Words) -> DataFrame:
     """Each row of ``doc_id, text, learns`` as a class sequence.
 
     ``classes``: little-endian unsigned 16-bit numbers, with the end of the text. ``n_words``: its words. For
-    words in the dictionary ``counts_log`` sums log10(count + 1), and
-    ``shares_log`` the same over those that share a class. ``rare`` lists the
-    other words.
+    words in the dictionary ``counts_log`` sums log10(count + 1). ``places``
+    has the place in the dictionary, in 32 bits, of each word that shares a
+    class; words outside it have its length, and are listed in ``rare``.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,22 +151,24 @@ def encode_texts(docs: DataFrame, words: Words) -> DataFrame:
             total = lambda values: pa.array(np.bincount(row, values[places], minlength=batch.num_rows).astype(float))
             sequence = np.insert(kind[places], np.cumsum(n), 0).astype("<u2")
             ends = 2 * np.concatenate(([0], np.cumsum(n + 1)))
+            sharing = np.flatnonzero(kind[places] > FREQUENT)
+            held = 4 * np.concatenate(([0], np.cumsum(np.bincount(row[sharing], minlength=batch.num_rows))))
             unknown = np.flatnonzero(rare[places])
             lists = np.concatenate(([0], np.cumsum(np.bincount(row[unknown], minlength=batch.num_rows))))
             columns = [
                 *(batch.column(i) for i in (0, 2)),
                 pa.array(n),
                 total(logs[at]),
-                total(np.where(kind > FREQUENT, logs[at], 0.0)),
                 pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(sequence)]),
+                pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(held.astype(np.int32)), pa.py_buffer(at[places[sharing]].astype("<u4"))]),
                 pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), found.take(pa.array(places[unknown]))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learns", "n_words", "counts_log", "shares_log", "classes", "rare"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learns", "n_words", "counts_log", "classes", "places", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", "learns").mapInArrow(
         encode,
-        f"doc_id {kind}, learns boolean, n_words bigint, counts_log double, shares_log double, classes binary, rare array<string>",
+        f"doc_id {kind}, learns boolean, n_words bigint, counts_log double, classes binary, places binary, rare array<string>",
     )
 
 
@@ -163,9 +181,14 @@ def side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumsum(running) - running)[step] + np.repeat(rank, lengths), running
 
 
-def forward(chain: Chain, seen: np.ndarray, running: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """State shares after each token, given all tokens so far, and each token's probability given those before it."""
+def forward(chain: Chain, seen: np.ndarray, running: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """State shares after each token, given all tokens so far, and each token's probability given those before it.
+
+    ``within`` has places of tokens and, for each, its word's share of the class in each state.
+    """
     states, scale = chain.emit[seen], np.empty(len(seen), chain.emit.dtype)
+    if within is not None:
+        states[within[0]] *= within[1]
     at, last = 0, None
     for n in running:
         now = states[at : at + n]
@@ -177,8 +200,8 @@ def forward(chain: Chain, seen: np.ndarray, running: np.ndarray) -> tuple[np.nda
     return states, scale
 
 
-def expected_counts(chain: Chain, sequence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Expected counts over sequences, none of them empty: a row of states for each class, then for each move, then for the first token."""
+def smooth(chain: Chain, sequence: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State shares of each token given its whole sequence, where each token is among them, and expected moves."""
     place, running = side_by_side(lengths)
     seen = np.empty(len(sequence), np.int64)
     seen[place] = sequence
@@ -193,9 +216,16 @@ def expected_counts(chain: Chain, sequence: np.ndarray, lengths: np.ndarray) ->
         now[:m] *= chance
         later = emitted[at : at + n]
         later[:m] *= chance
-    k = len(chain.first)
-    by_class = np.stack([np.bincount(seen, states[:, i], CLASSES) for i in range(k)], axis=1)
-    return np.concatenate((by_class, moves * chain.move, states[: running[0]].sum(axis=0)[None]))
+    return states, place, moves * chain.move
+
+
+def expected_counts(chain: Chain, sequence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Expected counts over sequences, none of them empty: a row of states for each class, then for each move, then for the first token."""
+    states, place, moves = smooth(chain, sequence, lengths)
+    seen = np.empty(len(sequence), np.int64)
+    seen[place] = sequence
+    by_class = np.stack([np.bincount(seen, states[:, i], CLASSES) for i in range(len(chain.first))], axis=1)
+    return np.concatenate((by_class, moves, states[: len(lengths)].sum(axis=0)[None]))
 
 
 def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -203,6 +233,18 @@ def _sequences(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content, pc.binary_length(column).to_numpy().astype(np.int64) // 2
 
 
+def _spans(lengths: np.ndarray, longest: int) -> np.ndarray:
+    """Lengths of the pieces of sequences, none longer than ``longest``."""
+    spans = -(-lengths // longest)
+    cut = np.full(spans.sum(), longest)
+    cut[np.cumsum(spans) - 1] = lengths - longest * (spans - 1)
+    return cut
+
+
+def _places(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").astype(np.int64)
+
+
 def train_chain(encoded: DataFrame, words: Words, states: int = STATES, iterations: int = ITERATIONS, seed: int = 0) -> Chain:
     """Baum-Welch over the rows of `encode_texts` that are to be learned from.
 
@@ -225,10 +267,7 @@ def train_chain(encoded: DataFrame, words: Words, states: int = STATES, iteratio
             total = np.zeros((CLASSES + states + 1, states))
             for batch in text_slices(batches, 0, 2 * TOGETHER):
                 sequence, lengths = _sequences(batch.column(0))
-                spans = -(-lengths // TRAINING_SPAN)
-                cut = np.full(spans.sum(), TRAINING_SPAN)
-                cut[np.cumsum(spans) - 1] = lengths - TRAINING_SPAN * (spans - 1)
-                total += expected_counts(now, sequence, cut)
+                total += expected_counts(now, sequence, _spans(lengths, TRAINING_SPAN))
             rows = np.flatnonzero(total.sum(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(rows), *(pa.array(total[rows, i]) for i in range(states))], ["row", *names])
 
@@ -241,22 +280,72 @@ def train_chain(encoded: DataFrame, words: Words, states: int = STATES, iteratio
     return chain
 
 
-def class_likelihood(encoded: DataFrame, chain: Chain, words: Words) -> DataFrame:
-    """The rows of ``encoded`` with ``chain_log``: log10 of the class sequence's probability, over the sizes of shared classes."""
+def count_states(encoded: DataFrame, chain: Chain, words: Words) -> DataFrame:
+    """``word, s0, s1, ...``: expected tokens in each state of every training word that shares a class."""
+    names = [f"s{i}" for i in range(len(chain.first))]
+    now = Chain(*(x.astype(np.float32) for x in (chain.first, chain.move, chain.emit)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0, 2 * TOGETHER):
+            sequence, lengths = _sequences(batch.column(0))
+            states, place, _ = smooth(now, sequence, _spans(lengths, TRAINING_SPAN))
+            states = states[place[sequence > FREQUENT]]
+            rare, word = batch.column(2).flatten().dictionary_encode(), _places(batch.column(1))
+            word[word == len(words.words)] += rare.indices.to_numpy()
+            found, word = np.unique(word, return_inverse=True)
+            listed = found < len(words.words)
+            texts = pa.concat_arrays([words.words.take(pa.array(found[listed])), rare.dictionary.take(pa.array(found[~listed] - len(words.words)))])
+            yield pa.RecordBatch.from_arrays([texts, *(pa.array(np.bincount(word, states[:, i], len(found))) for i in range(len(names)))], ["word", *names])
+
+    counted = encoded.where("learns").select("classes", "places", "rare").mapInArrow(count, "word string, " + ", ".join(f"{n} double" for n in names))
+    return counted.groupBy("word").agg(*(F.sum(n).alias(n) for n in names))
+
+
+def load_shares(states: DataFrame, words: Words, least: int) -> Shares:
+    """Shares from the rows of `count_states` with ``n``. The driver receives the dictionary's words, ``n >= least``, and a row for each shared class."""
+    names = [c for c in states.columns if c not in ("word", "n")]
+    table = lambda got: np.stack([got.column(n).to_numpy() for n in names], axis=1)
+    top = states.where(F.col("n") >= least).toArrow()
+    counts = np.zeros((len(words.words) + 1, len(names)), np.float32)
+    counts[pc.index_in(top.column("word"), value_set=words.words).to_numpy()] = table(top)
+    ending = F.crc32(F.right("word", F.lit(SUFFIX))) % ENDINGS
+    sums = states.groupBy(ending.alias("ending")).agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    tokens = np.zeros((ENDINGS, len(names)))
+    tokens[sums.column("ending").to_numpy()] = table(sums)
+    prior = WORD_PRIOR * (tokens + 1 / len(names)) / (tokens.sum(axis=1, keepdims=True) + 1)
+    # distinct words of each class, and one for all unknown ones
+    distinct = np.rint(10 ** words.class_logs - words.class_counts)[1 + FREQUENT :, None]
+    return Shares(counts, prior, tokens + distinct * prior)
+
+
+def chain_likelihood(encoded: DataFrame, chain: Chain, words: Words, shares: Shares) -> DataFrame:
+    """The rows of ``encoded`` with ``chain_log``: log10 of the text's probability.
+
+    ``found`` has the state counts of words outside the dictionary, by their place ``at`` in ``rare``.
+    """
+    used = ("classes", "places", "found")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1, 2 * TOGETHER):
-            sequence, lengths = _sequences(batch.column(1))
+        for batch in text_slices(batches, 0, 2 * TOGETHER):
+            sequence, lengths = _sequences(batch.column(0))
+            row, word, sharing = np.repeat(np.arange(len(lengths)), lengths), _places(batch.column(1)), np.flatnonzero(sequence > FREQUENT)
+            counts = shares.counts[word]
+            unlisted = np.flatnonzero(word == len(words.words))
+            first = np.searchsorted(row[sharing[unlisted]], np.arange(len(lengths)))
+            at, states = pc.list_flatten(batch.column(2)).flatten()
+            if len(at):
+                of = pc.list_parent_indices(batch.column(2)).to_numpy()
+                counts[unlisted[first[of] + at.to_numpy()]] = states.flatten().to_numpy().reshape(len(at), -1)
+            kind = sequence[sharing] - 1 - FREQUENT
             place, running = side_by_side(lengths)
             seen = np.empty(len(sequence), np.int64)
             seen[place] = sequence
-            logs = np.log10(forward(chain, seen, running)[1])[place] - words.class_logs[sequence]
-            total = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(total)], [batch.schema.names[0], *batch.schema.names[2:], "chain_log"])
+            logs = np.log10(forward(chain, seen, running, (place[sharing], (counts + shares.prior[kind]) / shares.total[kind]))[1])[place]
+            yield pa.RecordBatch.from_arrays([*batch.columns[3:], pa.array(np.bincount(row, logs, len(lengths)))], [*batch.schema.names[3:], "chain_log"])
 
-    rest = [f for f in encoded.schema.fields if f.name not in ("row", "classes", "rare")]
-    schema = ", ".join(["row bigint", *(f"{f.name} {f.dataType.simpleString()}" for f in rest), "chain_log double"])
-    return encoded.select("row", "classes", *(f.name for f in rest)).mapInArrow(score, schema)
+    rest = [f for f in encoded.schema.fields if f.name not in (*used, "row", "rare")]
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in rest), "chain_log double"])
+    return encoded.select(*used, *(f.name for f in rest)).mapInArrow(score, schema)
 
 
 def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: str = "text", **training) -> DataFrame:
@@ -277,24 +366,29 @@ def score_texts(docs: DataFrame, learns: Column, doc_id: str = "doc_id", text: s
     encoded = stored(encode_texts(rows, words).withColumn("row", F.monotonically_increasing_id()), "encoded-texts", compression="zstd")
     chain = train_chain(encoded, words, **training)
 
-    # Words outside the dictionary: only known ones have a logarithm to add.
+    # Words outside the dictionary: only known ones have counts to add.
     least = int(words.counts.min()) if len(words.counts) else 1 << 62
-    tail = counts.where(F.col("n") < least).select("word", F.log10(F.col("n") + 1).alias("log"))
-    rare = encoded.select("row", F.explode_outer("rare").alias("word")).where("word is not null")
-    known = rare.join(tail, "word").groupBy("row").agg(F.count("*").alias("rare_known"), F.sum("log").alias("rare_log"))
-    unlisted = F.size("rare")
-    scored = class_likelihood(encoded.withColumn("listed", F.col("n_words") - unlisted), chain, words)
+    states = stored(count_states(encoded, chain, words).join(counts, "word"), "word-states")
+    shares = load_shares(states, words, least)
+    by_state = F.array(*(F.col(c).cast("float") for c in states.columns if c not in ("word", "n")))
+    tail = states.where(F.col("n") < least).select("word", F.log10(F.col("n") + 1).alias("log"), by_state.alias("states"))
+    rare = encoded.select("row", F.posexplode_outer("rare").alias("at", "word")).where("word is not null")
+    known = rare.join(tail, "word").groupBy("row").agg(
+        F.count("*").alias("rare_known"), F.sum("log").alias("rare_log"), F.collect_list(F.struct("at", "states")).alias("found")
+    )
+    listed = encoded.withColumn("listed", F.col("n_words") - F.size("rare")).drop("rare")
+    scored = chain_likelihood(listed.join(known, "row", "left"), chain, words, shares)
 
     n_tokens = F.col("n_words") + 1
     rare_log = F.coalesce("rare_log", F.lit(0.0))
     ends = float(words.n_texts)
     base = F.col("counts_log") + rare_log + F.log10(F.lit(ends + 1)) - n_tokens * F.log10(F.lit(float(words.n_tokens + words.n_distinct + 1)))
-    return scored.join(known, "row", "left").select(
+    return scored.select(
         "doc_id",
         "learns",
         n_tokens.alias("n_tokens"),
         (F.col("listed") + F.coalesce("rare_known", F.lit(0)) + F.lit(int(ends > 0))).alias("n_known"),
         F.lit(words.n_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (F.col("chain_log") + F.col("shares_log") + rare_log).alias("score"),
+        F.col("chain_log").alias("score"),
     )

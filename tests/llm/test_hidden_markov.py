@@ -88,6 +88,20 @@ def test_scores_and_base(spark, make_docs, monkeypatch, dictionary, frequent):
     assert gain > (0.2 if frequent > 5 else 0.0)
 
 
+@pytest.mark.parametrize("dictionary", [1000, 4])
+def test_words_of_one_class_keep_their_own_states(spark, make_docs, monkeypatch, dictionary):
+    """Two made-up languages whose rarer words have the same endings and counts; also when these words are joined."""
+    for name, value in (("DICTIONARY", dictionary), ("FREQUENT", 4), ("CLASSES", 5 + hm.ENDINGS), ("PRIOR_TOKENS", 10.0)):
+        monkeypatch.setattr(hm, name, value)
+    order = random.Random(3)
+    text = lambda p, i: " ".join(order.sample([w for j in range(20) for w in (f"{p}{j % 2}", f"{p}w{100 + (i + j) % 40}")], 40))
+    rows = [(2 * i + k, text(p, i)) for i in range(80) for k, p in enumerate("xy")]
+    rows += [(1000, "x0 x1 xw101 x0 x1"), (1001, "x0 x1 yw101 x0 x1")]
+    got = {r["doc_id"]: r for r in hm.score_texts(make_docs(rows), learns=F.col("doc_id") < 1000, states=2, iterations=15).collect()}
+    assert got[1000]["base_score"] == pytest.approx(got[1001]["base_score"])
+    assert got[1000]["score"] > got[1001]["score"] + 0.5
+
+
 def test_word_probabilities_add_up_to_one(spark):
     """Over the words of the dictionary, one unknown word for each class, and the end of the text."""
     counts = spark.createDataFrame([(f"w{i}", 1 + i % 7) for i in range(300)], "word string, n bigint")
