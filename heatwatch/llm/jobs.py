@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from heatwatch.llm import decontamination, hidden_markov, html_text, line_rules, mixing, simhash, token_counts, token_files, toxicity
+from heatwatch.llm import decontamination, hidden_markov, html_text, line_rules, mixing, periodic_runs, piece_encoding, simhash, token_counts, token_files, toxicity
 from heatwatch.llm.common import read_text_table
 from heatwatch.session import new_run_dir
 
@@ -84,6 +85,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(read_text_table(spark, data_dir, "documents"), vocabulary)
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, under ``piece_bpe_32k.model`` of the folder in TOKENIZER_DIR, and the text they decode to.
+
+    Both as checksums, with the number of ids.
+    """
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = piece_encoding.encode_pieces(read_text_table(spark, data_dir, "documents"), model)
+    return piece_encoding.decode_pieces(ids, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract_text(read_text_table(spark, data_dir, "pages"))
@@ -96,3 +112,22 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the one with most repeats, and checksums of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs)
+    more_repeats = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.reduce(
+        "runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+        lambda best, run: F.when(more_repeats(best, run), run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
