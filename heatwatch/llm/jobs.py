@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from heatwatch.llm import decontamination, hidden_markov, html_text, line_rules, mixing, periodic_runs, piece_encoding, simhash, token_counts, token_files, toxicity
+from heatwatch.llm import collocations, decontamination, hidden_markov, html_text, line_rules, mixing, periodic_runs, piece_encoding, simhash, token_counts, token_files, toxicity
 from heatwatch.llm.common import read_text_table
 from heatwatch.session import new_run_dir
 
@@ -100,6 +100,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together far more often than apart."""
+    return collocations.mine_collocations(read_text_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.extract_text(read_text_table(spark, data_dir, "pages"))
