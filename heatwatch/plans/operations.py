@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwatch.functions.rules import Rule, default_rules
-from heatwatch.operators import episodes, operations
+from heatwatch.operators import episodes, history, operations
+from heatwatch.operators.rounds import VERDICT_COLUMNS
 from heatwatch.plans.archive import (
     _COUNTED,
     _DAILY,
@@ -21,8 +22,9 @@ from heatwatch.plans.archive import (
 )
 from heatwatch.plans.frames import _PARSED
 from heatwatch.session import new_run_dir
-from heatwatch.sources.sinks import read_back, replace_partitions
+from heatwatch.sources.sinks import DAILY_VERDICTS, read_back
 from heatwatch.sources.tables import SENSOR_READINGS, read_frames, read_readings, read_sensors, read_table_stream
+from heatwatch.sources.versions import publish_version, publish_versions, read_version
 from heatwatch.streaming import alerts
 from heatwatch.streaming.runner import AVAILABLE_NOW, await_completion
 
@@ -55,19 +57,20 @@ def clean_reading_archive(spark: SparkSession, data_dir: str, path: str | None =
     """Write distinct fault-free readings with their sensor's site and model by day, and return them.
 
     The table is ``<path>/clean``; faulty readings go to ``<path>/quarantine``
-    with their fault. Days that a rerun covers are replaced in both.
+    with their fault. A rerun replaces the whole content of both.
     """
     path = path or new_run_dir(spark, "clean_readings")
     clean, faulty = operations.split_faults(read_readings(spark, data_dir))
     sensors = read_sensors(spark, data_dir).select("sensor_id", "site", "model")
-    replace_partitions(clean.join(sensors, "sensor_id", "left").select(*CLEAN_READINGS.names), f"{path}/clean", ["day"])
-    replace_partitions(faulty.select(*FAULTY_READINGS.names), f"{path}/quarantine", ["day"])
-    return read_back(spark, f"{path}/clean", CLEAN_READINGS).select(*SENSOR_READINGS.names, "day", "site", "model")
+    described = clean.join(sensors, "sensor_id", "left").select(*CLEAN_READINGS.names)
+    publish_version(described.hint("rebalance", "day"), f"{path}/clean", partition_by=["day"])
+    publish_version(faulty.select(*FAULTY_READINGS.names).hint("rebalance", "day"), f"{path}/quarantine", partition_by=["day"])
+    return read_version(spark, f"{path}/clean", CLEAN_READINGS).select(*SENSOR_READINGS.names, "day", "site", "model")
 
 
 def faulty_readings(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine of the clean reading table below ``path``."""
-    return read_back(spark, f"{path}/quarantine", FAULTY_READINGS)
+    return read_version(spark, f"{path}/quarantine", FAULTY_READINGS)
 
 
 CLEAN_READING_ARCHIVE_SQL = f"""
@@ -144,7 +147,7 @@ FROM numbered GROUP BY sensor_id, rule, episode
 def reply_delivery_log(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every reply owed to a device endpoint, one row per verdict its day took, and return the log.
 
-    The log is ``<path>/log``; days that a rerun covers are replaced. Marks of
+    The log is ``<path>/log``, whose whole content a rerun replaces. Marks of
     delivered messages lie beside it in ``<path>/deliveries`` and stay.
     """
     path = path or new_run_dir(spark, "reply_log")
@@ -152,8 +155,8 @@ def reply_delivery_log(spark: SparkSession, data_dir: str, path: str | None = No
     owed = operations.verdict_revisions(read_readings(spark, data_dir)).join(
         endpoints.select("sensor_id", "reply_host", "reply_port"), "sensor_id"
     )
-    replace_partitions(owed.select(*REPLY_LOG.names), f"{path}/log", ["day"])
-    return read_back(spark, f"{path}/log", REPLY_LOG).select(
+    publish_version(owed.select(*REPLY_LOG.names).hint("rebalance", "day"), f"{path}/log", partition_by=["day"])
+    return read_version(spark, f"{path}/log", REPLY_LOG).select(
         *REPLY_KEY, "reply_host", "reply_port", "verdict", "message", "due_at", "is_current"
     )
 
@@ -167,7 +170,7 @@ def mark_delivered(replies: DataFrame, path: str) -> None:
 def undelivered_replies(spark: SparkSession, path: str) -> DataFrame:
     """Current messages of the log below ``path`` that are still to be sent, or sent again after a revision."""
     delivered = read_back(spark, f"{path}/deliveries", DELIVERIES)
-    return read_back(spark, f"{path}/log", REPLY_LOG).where("is_current").join(delivered, REPLY_KEY, "left_anti")
+    return read_version(spark, f"{path}/log", REPLY_LOG).where("is_current").join(delivered, REPLY_KEY, "left_anti")
 
 
 REPLY_DELIVERY_LOG_SQL = f"""
@@ -224,6 +227,39 @@ def hot_day_forecast(spark: SparkSession, data_dir: str, start: dt.datetime = FO
     return operations.rule_day_forecast(read_readings(spark, data_dir), start)
 
 
+def verdict_table_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the daily verdict table as it stood at the end of each arrival date, and return what each version changed.
+
+    ``verdicts_as_of`` reads a version. Running the job again replaces its versions one by one.
+    """
+    path = path or new_run_dir(spark, "verdict_versions")
+    changes = history.verdict_changes_by_arrival(read_readings(spark, data_dir))
+    publish_versions(history.verdict_versions(changes), path, "version")
+    counts = changes.groupBy("version").agg(F.count_if("is_new").alias("n_new"), F.count_if("is_revised").alias("n_revised"))
+    total = F.sum("n_new").over(Window.orderBy("version"))  # one row per arrival date
+    return counts.select("version", total.alias("n_sensor_days"), "n_new", "n_revised")
+
+
+def verdicts_as_of(spark: SparkSession, path: str, version: dt.date | None = None) -> DataFrame:
+    """The daily verdict table below ``path`` as known at the end of a date, by default the last one."""
+    schema = T.StructType([f for f in DAILY_VERDICTS.fields if f.name != "day"] + [_DAY])
+    return read_version(spark, path, schema, version and version.isoformat()).select("sensor_id", "day", *VERDICT_COLUMNS)
+
+
+VERDICT_TABLE_VERSIONS_SQL = f"""
+WITH counted AS (SELECT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS arrived FROM ({_COUNTED})),
+table_versions AS (
+  SELECT version, sensor_id, day, {_verdict_sql('max(temperature) >= 90', 'min(temperature) <= 32')} AS verdict
+  FROM (SELECT DISTINCT arrived AS version FROM counted) JOIN counted ON arrived <= version GROUP BY ALL
+), compared AS (
+  SELECT *, lag(verdict) OVER (PARTITION BY sensor_id, day ORDER BY version) AS before FROM table_versions
+)
+SELECT version, count(*) AS n_sensor_days, count(*) FILTER (WHERE before IS NULL) AS n_new,
+       count(*) FILTER (WHERE before <> verdict) AS n_revised
+FROM compared GROUP BY version
+"""
+
+
 def live_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per sensor, day and rule from the reading stream: hot, cold and device errors."""
     run = new_run_dir(spark, "rule_alerts")

@@ -85,12 +85,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def zero_byte_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Name and modification time (epoch milliseconds) of each empty file directly in a folder."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in a folder; none if it doesn't exist."""
     fs, p = _hadoop_path(spark, path)
-    files = [f for f in fs.listStatus(p) if f.getLen() == 0 and f.isFile()]
-    named = [(f.getPath().toString(), f.getModificationTime()) for f in files]
-    return [(name, at) for name, at in named if not name.rsplit("/", 1)[-1].startswith(("_", "."))]
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

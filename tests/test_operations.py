@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from heatwatch.operators import episodes, operations
 from heatwatch.plans import archive, operations as jobs
-from heatwatch.sources.tables import SENSOR_READINGS, read_readings
+from heatwatch.operators.rounds import daily_verdicts
+from heatwatch.sources import versions
+from heatwatch.sources.tables import SENSOR_READINGS, SENSORS, read_readings
 from tests.conftest import assert_same_rows, duckdb_rows
 
 COLUMNS = {
@@ -24,6 +26,7 @@ COLUMNS = {
         "site", "week", "n_sensors", "n_hot", "n_cold", "n_strange", "n_comfortable",
         "n_silent_days", "n_late", "n_frames", "n_rejected",
     ],
+    "verdict_table_versions": ["version", "n_sensor_days", "n_new", "n_revised"],
 }
 
 
@@ -91,6 +94,52 @@ def test_clean_and_faulty_readings_add_up(spark, data_dir, tmp_path):
     assert faulty.where("fault is null").count() == 0
 
 
+def write_readings(spark, folder, rows) -> str:
+    readings(spark, rows).write.mode("overwrite").parquet(f"{folder}/sensor_readings.parquet")
+    spark.createDataFrame([(1, "a", "site", "m", at(1, 0), None, "host", 80)], SENSORS).write.mode("overwrite").parquet(f"{folder}/sensors.parquet")
+    return str(folder)
+
+
+def test_reruns_over_corrected_data_leave_no_old_row(spark, tmp_path):
+    """A day's one faulty reading turns out to be another day's, and a sensor's readings go away."""
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    for rows, clean, faulty, replies in (
+        ([(1, at(2, 5), -999, at(2, 5)), (1, at(4, 5), 95, at(4, 5))], 1, 1, 2),
+        ([(1, at(3, 5), 60, at(3, 5))], 1, 0, 1),
+    ):
+        data_dir = write_readings(spark, tables, rows)
+        assert jobs.clean_reading_archive(spark, data_dir, out).count() == clean
+        assert jobs.faulty_readings(spark, out).count() == faulty
+        assert jobs.reply_delivery_log(spark, data_dir, f"{out}/replies").count() == replies
+
+
+def test_each_version_is_the_table_of_its_date(spark, data_dir, tmp_path):
+    path = str(tmp_path)
+    for _ in range(2):
+        jobs.verdict_table_versions(spark, data_dir, path)
+    daily = archive.daily_sensor_verdicts(spark, data_dir)
+    assert_same_rows(jobs.verdicts_as_of(spark, path), daily.collect(), daily.columns)
+    day = dt.date(2026, 3, 10)
+    known = read_readings(spark, data_dir).where(F.col("ingested_at") < F.lit(at(11, 0)))
+    assert_same_rows(jobs.verdicts_as_of(spark, path, day), daily_verdicts(known).collect())
+    assert jobs.verdicts_as_of(spark, path, dt.date(2020, 1, 1)).count() == 0
+
+
+def test_readers_keep_a_whole_version_while_the_next_is_written(spark, tmp_path):
+    table, rows = str(tmp_path), lambda *ids: spark.createDataFrame([(i,) for i in ids], "sensor_id bigint")
+    read = lambda version=None: sorted(r[0] for r in versions.read_version(spark, table, rows(1).schema, version).collect())
+    assert read() == []
+    versions.publish_version(rows(1, 2), table, "a")
+    before = versions.read_version(spark, table, rows(1).schema)
+    rows(7).write.parquet(f"{table}/data/unfinished")  # a writer that failed before its marker
+    assert read() == [1, 2]
+    versions.publish_version(rows(3), table, "a")
+    versions.publish_version(rows(4), table, "b")
+    assert (read(), read("a"), read("c"), before.count()) == ([4], [3], [], 2)
+    every = versions.read_versions(spark, table, rows(1).schema)
+    assert_same_rows(every, [(3, "a"), (4, "b")])
+
+
 def test_live_alerts_are_raised_once(spark, data_dir):
     alerts = jobs.live_rule_alerts(spark, data_dir)
     assert_same_rows(alerts.select("sensor_id", "day", "rule"), duckdb_rows(data_dir, jobs.LIVE_RULE_ALERT_KEYS_SQL))
