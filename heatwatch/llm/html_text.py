@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import zip_longest
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ LINES = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title".split())
-UNSEEN = frozenset("head script style template noscript title iframe object canvas svg audio video datalist".split())
+UNSEEN = frozenset("head script style template title iframe object canvas svg audio video datalist".split())
 #: Elements that may stand in the head; any other one ends it, as does text.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Start tags that end open elements, and the elements beyond which they don't look.
@@ -46,11 +47,30 @@ IMPLIED_ENDS = {
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)", re.S
 )
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+SPANS = re.compile(r"(?:^|\s)(col|row)span\s*=\s*[\"']?\s*(\d{1,5})", re.I)
 HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
 STYLE_ATTRIBUTE = re.compile(r"(?:^|\s)style\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*)", re.I)
 #: Wider cells are not padded, so one long cell can't widen every row.
 WIDEST = 40
+#: Columns that one cell can cover, as in browsers.
+MOST_COLUMNS = 1000
+
+
+class Cell(NamedTuple):
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
+class Element(NamedTuple):
+    """An open element: ``hidden`` takes no part in the layout, ``unseen`` keeps its place but shows no text."""
+
+    name: str
+    hidden: bool
+    unseen: bool
+    spans: tuple[int, int] = (1, 1)
 
 
 class Canvas:
@@ -59,18 +79,23 @@ class Canvas:
     def __init__(self) -> None:
         self.parts: list[str] = []
         self.breaks, self.blank = 0, False
+        self.marker = ""  # of a list item whose first text is still to come
+        self.lists: list[int | None] = []
 
     def newline(self, n: int = 1) -> None:
-        self.breaks, self.blank = max(self.breaks, n), False
+        if not self.marker:
+            self.breaks, self.blank = max(self.breaks, n), False
 
     def write(self, text: str, keep_space: bool = False) -> None:
         words = text if keep_space else " ".join(text.split())
         if not words:
             self.blank = self.blank or bool(text)
             return
-        if self.breaks:
+        if self.breaks or self.marker:
             if self.parts:
                 self.parts.append("\n" * self.breaks)
+            self.parts.append(self.marker)
+            self.marker = ""
         elif self.parts and (self.blank or (not keep_space and text[0].isspace())):
             self.parts.append(" ")
         self.parts.append(words)
@@ -80,28 +105,62 @@ class Canvas:
         return "".join(self.parts)
 
 
-def align(rows: list[list[str]]) -> str:
+def lay_out(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """The cells of each row with their first column, past the columns that cells of earlier rows cover."""
+    covered: dict[int, int] = {}  # columns, and for how many rows more
+    laid = []
+    for row in rows:
+        column, places, below = 0, [], {}
+        for cell in row:
+            while column in covered:
+                column += 1
+            places.append((column, cell))
+            if cell.rows > 1:
+                below.update(dict.fromkeys(range(column, column + cell.columns), cell.rows))
+            column += cell.columns
+        covered = {c: n - 1 for c, n in (covered | below).items() if n > 1}
+        laid.append(places)
+    return laid
+
+
+def align(rows: list[list[Cell]]) -> str:
     """Table rows as lines with aligned columns; the lines of a cell stay in its column."""
-    widths = [min(WIDEST, max(len(x) for c in column for x in c.split("\n"))) for column in zip_longest(*rows, fillvalue="")]
+    laid = lay_out(rows)
+    longest = lambda cell: min(WIDEST, max(map(len, cell.text.split("\n"))))
+    widths: Counter[int] = Counter()
+    for column, cell in (place for row in laid for place in row):
+        if cell.columns == 1:
+            widths[column] = max(widths[column], longest(cell))
+    for column, cell in (place for row in laid for place in row):
+        if cell.columns > 1:  # the last column it covers grows if all together are too narrow
+            inner = [widths[c] for c in range(column, column + cell.columns) if widths[c]]
+            widths[column + cell.columns - 1] += max(0, longest(cell) - sum(inner) - 2 * max(0, len(inner) - 1))
+    starts, at = {}, 0
+    for column in range(max((c for row in laid for c, _ in row), default=-1) + 1):
+        starts[column] = at
+        at += widths[column] + 2 if widths[column] else 0
     lines = []
-    for row in rows:
-        for cells in zip_longest(*(c.split("\n") for c in row), fillvalue=""):
-            lines.append("  ".join(c.ljust(w) for c, w in zip(cells, widths)).rstrip())
+    for row in laid:
+        for texts in zip_longest(*(cell.text.split("\n") for _, cell in row), fillvalue=""):
+            line = ""
+            for (column, _), text in zip(row, texts):
+                if text:
+                    line = (line + "  " if line else "").ljust(starts[column]) + text
+            lines.append(line.rstrip())
     return "\n".join(x for x in lines if x)
 
 
 class Page:
-    """Open elements as (name, hidden), with the canvases, lists and tables they opened."""
+    """Open elements, with the canvases and tables they opened."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[Element] = []
         self.counts: Counter[str] = Counter()  # of open elements, so that most tags needn't search them
         self.canvases = [Canvas()]
-        self.tables: list[list[list[str]]] = []
-        self.lists: list[int | None] = []
+        self.tables: list[list[list[Cell]]] = []
 
     def hidden(self) -> bool:
-        return bool(self.open) and self.open[-1][1]
+        return bool(self.open) and self.open[-1].hidden
 
     def leave_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
@@ -110,7 +169,7 @@ class Page:
     def text(self, raw: str) -> None:
         if self.counts["head"] and raw.strip():
             self.leave_head()
-        if not self.hidden():
+        if not self.open or not (self.open[-1].hidden or self.open[-1].unseen):
             keep = self.counts["pre"] > 0
             self.canvases[-1].write(unescape(raw) if "&" in raw else raw, keep)
 
@@ -128,20 +187,23 @@ class Page:
         hidden = self.hidden() or name in UNSEEN or bool(
             attributes and (HIDDEN_ATTRIBUTE.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attributes)) or style and HIDDEN_STYLE.search(style[1]))
         )
+        shown = VISIBILITY.search(style[1]) if style else None
+        unseen = shown[1].lower() != "visible" if shown else bool(self.open) and self.open[-1].unseen
         canvas = self.canvases[-1]
         if not hidden:
             if name == "br":
                 canvas.newline(canvas.breaks + 1 if canvas.breaks < 2 else 2)
-            elif name in PARAGRAPHS and not (name in ("ul", "ol") and self.lists):
+            elif name in PARAGRAPHS and not (name in ("ul", "ol") and canvas.lists):
                 canvas.newline(2)
             elif name in PARAGRAPHS or name in LINES:
                 canvas.newline()
         if name in EMPTY:
             return
-        self.open.append((name, hidden))
+        spans = {k.lower(): int(n) for k, n in SPANS.findall(attributes)} if name in ("td", "th") and attributes else {}
+        self.open.append(Element(name, hidden, unseen, (min(max(1, spans.get("col", 1)), MOST_COLUMNS), max(1, spans.get("row", 1)))))
         self.counts[name] += 1
         if name in ("ul", "ol"):
-            self.lists.append(1 if name == "ol" else None)
+            canvas.lists.append(1 if name == "ol" else None)
         elif name == "table":
             self.tables.append([])
         elif name == "tr" and self.tables and not hidden:
@@ -149,11 +211,11 @@ class Page:
         elif name in ("td", "th"):
             self.canvases.append(Canvas())
         elif name == "li" and not hidden:
-            number = self.lists[-1] if self.lists else None
+            number = canvas.lists[-1] if canvas.lists else None
             if number is not None:
-                self.lists[-1] = number + 1
-            indent = "  " * max(len(self.lists) - 1, 0)
-            canvas.write(f"{indent}- " if number is None else f"{indent}{number}. ", keep_space=True)
+                canvas.lists[-1] = number + 1
+            indent = "  " * max(len(canvas.lists) - 1, 0)
+            canvas.marker = "" if unseen else f"{indent}- " if number is None else f"{indent}{number}. "
 
     def end_all(self, names: set[str], scope: set[str]) -> None:
         """Closes the outermost open element of ``names`` that lies inside ``scope``, with all that it holds."""
@@ -182,23 +244,26 @@ class Page:
                 return
 
     def close(self) -> None:
-        name, hidden = self.open.pop()
+        name, hidden, _, spans = self.open.pop()
         self.counts[name] -= 1
+        canvas = self.canvases[-1]
         if name in ("ul", "ol"):
-            self.lists.pop()
+            canvas.lists.pop()
+        elif name == "li":
+            canvas.marker = ""
         elif name in ("td", "th"):
-            cell = self.canvases.pop().text()
+            cell, canvas = self.canvases.pop().text(), self.canvases[-1]
             if not hidden and self.tables and self.tables[-1]:
-                self.tables[-1][-1].append(cell)
+                self.tables[-1][-1].append(Cell(cell, *spans))
             elif not hidden:
-                self.canvases[-1].write(f" {cell} ")
+                canvas.write(f" {cell} ")
         elif name == "table":
-            rows = [r for r in self.tables.pop() if any(r)]
-            if rows and not hidden:
-                self.canvases[-1].newline(2)
-                self.canvases[-1].write(align(rows), keep_space=True)
+            text = align(self.tables.pop())
+            if text and not hidden:
+                canvas.newline(2)
+                canvas.write(text, keep_space=True)
         if not hidden and (name in PARAGRAPHS or name in LINES):
-            self.canvases[-1].newline(2 if name in PARAGRAPHS and not (name in ("ul", "ol") and self.lists) else 1)
+            canvas.newline(2 if name in PARAGRAPHS and not (name in ("ul", "ol") and canvas.lists) else 1)
 
 
 def visible_text(html: str | None) -> str:
