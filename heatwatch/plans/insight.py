@@ -12,6 +12,7 @@ from heatwatch.functions.text import utf8_text
 from heatwatch.operators import spans, usual
 from heatwatch.operators.operations import split_faults
 from heatwatch.operators.records import decode_records, unique_records
+from heatwatch.operators.series import hourly_series
 from heatwatch.session import new_run_dir
 from heatwatch.sources.sinks import read_back, replace_partitions
 from heatwatch.sources.tables import read_readings, read_sensors, read_topic_records
@@ -57,6 +58,13 @@ def site_span_statistics(
     return spans.span_statistics(read_back(spark, path, spans.SITE_DAYS), periods or SPANS)
 
 
+def hourly_temperature_series(spark: SparkSession, data_dir: str, longest_gap: int = 3) -> DataFrame:
+    """One row per sensor and hour of March 2026 (2nd to 29th) from its fault-free readings, with short gaps filled."""
+    clean, _ = split_faults(read_readings(spark, data_dir))
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return hourly_series(clean, start, start + dt.timedelta(days=28), longest_gap)
+
+
 def store_frame_records(records: DataFrame, path: str, files: int | None = None) -> None:
     """Write the temperature records once, sorted by frame, so that a lookup skips files and row groups without its frames."""
     files = files or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))

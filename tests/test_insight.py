@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.operators import copies, usual
 from heatwatch.operators.operations import split_faults
+from heatwatch.operators.series import hourly_series
 from heatwatch.plans import insight
 from heatwatch.sources.tables import read_readings, read_sensors
 from tests.conftest import assert_same_rows, duckdb_rows
@@ -111,3 +112,30 @@ def test_lookups_read_the_frames_asked_for(spark, data_dir, tmp_path):
     assert_same_rows(asked, found.where(F.col("frame_id") == one).collect())
     assert "PushedFilters: [In(frame_id" in asked._jdf.queryExecution().toString()
     assert insight.frame_records(spark, str(tmp_path), []).count() == 0
+
+
+def test_short_gaps_are_filled(spark):
+    rows = [(1, 0.1, 50), (1, 0.9, 70), (1, 3, 66), (1, 8, 10), (1, 12, 14), (2, 5.5, 1), (2, -1, 99), (2, 24, 99)]
+    readings = spark.createDataFrame([(s, START + dt.timedelta(hours=h), t) for s, h, t in rows], "sensor_id bigint, ts timestamp, temperature int")
+    at = lambda h: START.replace(tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+    lines = [(0, 2, 60, "measured"), (1, 0, 62, "filled"), (2, 0, 64, "filled"), (3, 1, 66, "measured")]
+    lines += [(h, 0, None, "missing") for h in range(4, 8)] + [(8, 1, 10, "measured")]
+    lines += [(h, 0, h + 2, "filled") for h in range(9, 12)] + [(12, 1, 14, "measured")]
+    want = [(1, at(h), n, t, state) for h, n, t, state in lines] + [(2, at(5), 1, 1, "measured")]
+    assert_same_rows(hourly_series(readings, at(0), at(24)), want)
+
+
+def test_series_against_plain_interpolation(spark, data_dir):
+    hours = defaultdict(lambda: defaultdict(list))
+    for r in clean_rows(spark, data_dir).select("sensor_id", "ts", "temperature").collect():
+        if START <= r.ts < START + dt.timedelta(days=28):
+            hours[r.sensor_id][int((r.ts - START).total_seconds() // 3600)].append(r.temperature)
+    want = []
+    for sensor, heard in hours.items():
+        known = sorted(heard)
+        means = np.interp(range(known[0], known[-1] + 1), known, [sum(heard[h]) / len(heard[h]) for h in known])
+        for h, mean in zip(range(known[0], known[-1] + 1), means):
+            gap = 0 if h in heard else min(k for k in known if k > h) - max(k for k in known if k < h) - 1
+            state = "missing" if gap > 3 else "filled" if gap else "measured"
+            want.append((sensor, START + dt.timedelta(hours=h), len(heard.get(h, [])), None if gap > 3 else float(mean), state))
+    assert_same_rows(insight.hourly_temperature_series(spark, data_dir), want)
