@@ -20,11 +20,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from heatwatch.functions.rules import rule_counts, with_verdict
+from heatwatch.functions.rules import Rule, rule_counts, with_verdict
 from heatwatch.operators.rounds import counted_readings, with_day
 from heatwatch.sources.sinks import DAILY_VERDICTS, read_back
 from heatwatch.streaming.runner import merge_counts, start_batches
@@ -40,7 +39,7 @@ def sensor_bucket(buckets: int = BUCKETS):
 
 
 def sensor_day_handler(
-    table: str, checkpoint: str, buckets: int = BUCKETS
+    table: str, checkpoint: str, buckets: int = BUCKETS, rules: list[Rule] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """The per-micro-batch step: add the batch's sensor-day counts into ``table``."""
 
@@ -49,7 +48,7 @@ def sensor_day_handler(
         delta = (
             with_day(counted_readings(batch))
             .groupBy("sensor_id", "day")
-            .agg(F.count(t).alias("n_readings"), *[c.alias(n) for n, c in rule_counts(t).items()])
+            .agg(F.count(t).alias("n_readings"), *[c.alias(n) for n, c in rule_counts(t, rules).items()])
             .withColumn("bucket", sensor_bucket(buckets))
         )
         merge_counts(
@@ -66,12 +65,14 @@ def upsert_sensor_days(
     checkpoint: str,
     trigger: dict | None = None,
     buckets: int = BUCKETS,
+    rules: list[Rule] | None = None,
 ) -> StreamingQuery:
     """Start the stream that upserts sensor-day verdicts into ``table``.
 
+    ``rules`` are the hot and the cold rule, with thresholds of your own. They and
     ``buckets`` must stay the same for the life of a table.
     """
-    handle = sensor_day_handler(table, checkpoint, buckets)
+    handle = sensor_day_handler(table, checkpoint, buckets, rules)
     return start_batches(readings, handle, checkpoint, trigger)
 
 
