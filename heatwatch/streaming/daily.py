@@ -1,17 +1,9 @@
 """Per-sensor daily verdicts kept current from the reading stream.
 
-Each micro-batch is reduced to counts per (sensor, day), which are added to
-the verdict table's partitions for the days the batch touches. Late readings
-therefore revise old days; no reading is dropped for lateness, and the table
-holds one row per (sensor, day) at all times. The table itself is the state,
-so the stream keeps no state store.
-
-The table is partitioned by day and by a hash bucket of the sensor id. With
-more than one bucket, a late reading rewrites only its sensor's bucket of the
-old day, not the whole day. Size ``buckets`` so that one (day, bucket)
-partition holds about 100 MB: a day partition holds one row per sensor, so
-small fleets want a single bucket and fleets of many millions of sensors want
-tens to hundreds. The count must stay the same for the life of a table.
+Each micro-batch is reduced to counts per (sensor, day), which are appended to a
+table of counts. Late readings therefore revise old days; no reading is dropped
+for lateness, and whoever reads the verdicts finds one row per (sensor, day) at
+all times. The table itself is the state, so the stream keeps no state store.
 """
 
 from __future__ import annotations
@@ -25,57 +17,41 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heatwatch.functions.rules import Rule, rule_counts, with_verdict
 from heatwatch.operators.rounds import counted_readings, with_day
-from heatwatch.sources.sinks import DAILY_VERDICTS, read_back
-from heatwatch.streaming.runner import merge_counts, start_batches
+from heatwatch.sources.sinks import DAILY_VERDICTS
+from heatwatch.streaming.counts import add_counts, current_counts, sum_up
+from heatwatch.streaming.runner import start_batches
 
 COUNTS = ["n_readings", "hot_count", "cold_count"]
-BUCKETS = 1
-SENSOR_DAYS = T.StructType([*DAILY_VERDICTS.fields, T.StructField("bucket", T.IntegerType())])
+SENSOR_DAYS = T.StructType([DAILY_VERDICTS[c] for c in ("sensor_id", "day", *COUNTS)])
 
 
-def sensor_bucket(buckets: int = BUCKETS):
-    """Hash bucket of the sensor id, a second partition level under the day."""
-    return F.pmod(F.xxhash64("sensor_id"), F.lit(buckets)).cast("int")
-
-
-def sensor_day_handler(
-    table: str, checkpoint: str, buckets: int = BUCKETS, rules: list[Rule] | None = None
-) -> Callable[[DataFrame, int], None]:
-    """The per-micro-batch step: add the batch's sensor-day counts into ``table``."""
+def sensor_day_handler(table: str, rules: list[Rule] | None = None) -> Callable[[DataFrame, int], None]:
+    """The per-micro-batch step: add the batch's sensor-day counts to ``table``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         t = F.col("temperature")
-        delta = (
-            with_day(counted_readings(batch))
-            .groupBy("sensor_id", "day")
-            .agg(F.count(t).alias("n_readings"), *[c.alias(n) for n, c in rule_counts(t, rules).items()])
-            .withColumn("bucket", sensor_bucket(buckets))
-        )
-        merge_counts(
-            delta, table, SENSOR_DAYS, ["sensor_id", "day", "bucket"], ["day", "bucket"], COUNTS,
-            with_verdict, f"{checkpoint}/staging", batch_id,
-        )
+        days = with_day(counted_readings(batch)).groupBy("sensor_id", "day")
+        add_counts(days.agg(F.count(t).alias("n_readings"), *[c.alias(n) for n, c in rule_counts(t, rules).items()]), table, batch_id)
 
     return handle
 
 
 def upsert_sensor_days(
-    readings: DataFrame,
-    table: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    buckets: int = BUCKETS,
-    rules: list[Rule] | None = None,
+    readings: DataFrame, table: str, checkpoint: str, trigger: dict | None = None, rules: list[Rule] | None = None
 ) -> StreamingQuery:
-    """Start the stream that upserts sensor-day verdicts into ``table``.
+    """Start the stream that keeps the sensor-day counts in ``table`` current.
 
-    ``rules`` are the hot and the cold rule, with thresholds of your own. They and
-    ``buckets`` must stay the same for the life of a table.
+    ``rules`` are the hot and the cold rule, with thresholds of your own. They must
+    stay the same for the life of a table.
     """
-    handle = sensor_day_handler(table, checkpoint, buckets, rules)
-    return start_batches(readings, handle, checkpoint, trigger)
+    return start_batches(readings, sensor_day_handler(table, rules), checkpoint, trigger)
 
 
 def current_sensor_days(spark: SparkSession, table: str) -> DataFrame:
-    """The sensor-day verdicts as currently known (without the bucket column)."""
-    return read_back(spark, table, SENSOR_DAYS).drop("bucket")
+    """The sensor-day verdicts as currently known."""
+    return with_verdict(current_counts(spark, table, SENSOR_DAYS, COUNTS)).select(*DAILY_VERDICTS.names)
+
+
+def sum_up_sensor_days(spark: SparkSession, table: str) -> None:
+    """Store the totals so far, so that reading the table stays fast. May run beside the stream."""
+    sum_up(spark, table, SENSOR_DAYS, COUNTS, "day")

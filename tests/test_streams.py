@@ -15,7 +15,7 @@ from heatwatch.plans.archive import DAILY_SENSOR_VERDICTS_SQL
 from heatwatch.plans.frames import FRAME_REJECTS_SQL
 from heatwatch.plans.topic import TOPIC_WINDOW_VERDICTS_SQL
 from heatwatch.sources.tables import SCHEMAS, read_table_stream
-from heatwatch.streaming import daily, ingest
+from heatwatch.streaming import counts, daily, ingest
 from heatwatch.streaming import topic as topic_streams
 from heatwatch.streaming.runner import AVAILABLE_NOW, await_completion
 from tests.conftest import assert_same_rows, data_root, duckdb_rows
@@ -51,15 +51,14 @@ def _land(source: str, name: str, pieces: list, start: int) -> None:
         pq.write_table(piece, os.path.join(source, f"{name}.parquet", f"part-{start + i:03d}.parquet"))
 
 
-@pytest.mark.parametrize("buckets", [1, 4])
-def test_sensor_day_upsert_survives_restart(spark, buckets):
+def test_sensor_day_upsert_survives_restart(spark):
     source, pieces = _split_table("sensor_readings", 4)
     run = tempfile.mkdtemp(prefix="upsert-")
     table, ckpt = f"{run}/table", f"{run}/ckpt"
     _land(source, "sensor_readings", pieces[:2], 0)
     for landed in (2, 4):
         stream = read_table_stream(spark, source, "sensor_readings", max_files_per_trigger=1)
-        await_completion(daily.upsert_sensor_days(stream, table, ckpt, AVAILABLE_NOW, buckets))
+        await_completion(daily.upsert_sensor_days(stream, table, ckpt, AVAILABLE_NOW))
         if landed == 2:
             _land(source, "sensor_readings", pieces[2:], 2)
     got = daily.current_sensor_days(spark, table).select(
@@ -108,7 +107,7 @@ def test_replayed_batch_adds_nothing(spark):
         [(1, dt.datetime(2026, 3, 2, 1), 95, None, None, dt.datetime(2026, 3, 2, 1))],
         SCHEMAS["sensor_readings"],
     )
-    handle = daily.sensor_day_handler(f"{run}/table", f"{run}/ckpt")
+    handle = daily.sensor_day_handler(f"{run}/table")
     handle(readings, 0)
     handle(readings, 0)
     rows = daily.current_sensor_days(spark, f"{run}/table").collect()
@@ -334,17 +333,25 @@ def test_live_two_second_rounds(spark):
     assert len({r.batch_id for r in got}) == 2
 
 
-def test_replay_after_a_completed_stage_reuses_it(spark):
-    """A batch whose staging finished is replayed from the staged rows, not merged again."""
-    run = tempfile.mkdtemp(prefix="stage-")
-    readings = spark.createDataFrame(
-        [(1, dt.datetime(2026, 3, 2, 1), 95, None, None, dt.datetime(2026, 3, 2, 1))],
-        SCHEMAS["sensor_readings"],
-    )
-    handle = daily.sensor_day_handler(f"{run}/table", f"{run}/ckpt")
-    handle(readings, 0)
-    assert os.path.exists(f"{run}/ckpt/staging/slot_0/_batch_0.complete")
-    # the same batch again, as after a failure between staging and the table update
-    handle(readings, 0)
-    rows = daily.current_sensor_days(spark, f"{run}/table").collect()
-    assert [(r.n_readings, r.verdict) for r in rows] == [(1, "hot")]
+def test_totals_are_stored_beside_the_stream(spark, tmp_path, monkeypatch):
+    """Verdicts stay the same while totals are stored, batches replayed and late readings added."""
+    monkeypatch.setattr(counts, "PERIOD", 2)
+    table = str(tmp_path)
+    handle = daily.sensor_day_handler(table)
+    expected = {}
+
+    def add(batch_id: int, sensor: int, day: int, replay: bool = False) -> None:
+        at = dt.datetime(2026, 3, day, 1)
+        handle(spark.createDataFrame([(sensor, at, 95, None, None, at)], SCHEMAS["sensor_readings"]), batch_id)
+        expected[sensor, day] = expected.get((sensor, day), 0) + (not replay)
+        assert {(r.sensor_id, r.day.day): r.n_readings for r in daily.current_sensor_days(spark, table).collect()} == expected
+
+    daily.sum_up_sensor_days(spark, table)  # nothing is there yet
+    assert daily.current_sensor_days(spark, table).count() == 0
+    for batch_id in range(5):
+        add(batch_id, batch_id % 2, 2)
+        daily.sum_up_sensor_days(spark, table)
+        daily.sum_up_sensor_days(spark, table)
+        add(batch_id, batch_id % 2, 2, replay=True)
+    assert len(list((tmp_path / "totals" / "versions").iterdir())) == 2
+    add(5, 1, 1)  # a late reading of a day before
