@@ -49,14 +49,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, **order) -> DataFrame:
     """Writes token files of ``docs`` under the checkpoint folder and returns their index, read from the files.
 
-    The tokenizer is ``word_bpe_49k.json`` of the folder in TOKENIZER_DIR unless given.
+    The tokenizer is ``word_bpe_49k.json`` of the folder in TOKENIZER_DIR unless
+    given. ``order`` are the options of `write_token_files` for another order than by id.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "token-files")
-    token_files.write_token_files(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_files.write_token_files(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), **order)
     return token_files.token_file_index(spark, path)
 
 

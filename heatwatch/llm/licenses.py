@@ -101,6 +101,8 @@ LICENSE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)(\..*)?$"
 SEPARATORS = r"[^a-z0-9.\-]+"
 #: Where a comment ends: at a closing mark, or at a line whose mark the next line lacks.
 COMMENT_END = r"""(?m)\*/|-->|["']{3}|^[ \t]*(#|//|--|;|%)[^\n]*\n(?![ \t]*\1)"""
+#: Parts into which the files of a folder are split when they take its licence.
+SHARES = 32
 #: Comment marks and bullets before the first word of a line.
 MARKS = r"(?m)^[^\p{L}\p{N}\n]+"
 
@@ -210,11 +212,13 @@ def find_licenses(
     depth = F.size(F.split("folder", "/"))
     upwards = F.transform(F.sequence(F.lit(1), depth), lambda n: F.struct(F.array_join(F.slice(F.split("folder", "/"), F.lit(1), n), "/").alias("above"), n.alias("depth")))
     climbed = folders.select("folder", F.explode_outer(upwards).alias("up")).select("folder", "up.above", "up.depth").join(rules, "above")
-    inherited = climbed.groupBy("folder").agg(F.max(F.struct("depth", "similarity", "license")).alias("rule")).select(
+    nearest = climbed.groupBy("folder").agg(F.max(F.struct("depth", "similarity", "license")).alias("rule")).select(
         "folder", F.col("rule.license").alias("folder_license"), F.col("rule.similarity").alias("folder_similarity")
     )
-    places = scanned.groupBy("id").agg(F.max("folder").alias("folder"))
-    joined = places.join(own, places["id"].eqNullSafe(own["id"]), "left").drop(own["id"]).join(inherited, "folder", "left")
+    # most files may lie in one folder, so its licence is repeated for each share of them
+    inherited = stored(nearest, "license-inherited").select("*", F.explode_outer(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    places = scanned.groupBy("id").agg(F.max("folder").alias("folder")).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
+    joined = places.join(own, places["id"].eqNullSafe(own["id"]), "left").drop(own["id"]).join(inherited, ["folder", "share"], "left")
     origin = F.when(F.col("license").isNotNull(), "header").when(F.col("folder_license").isNotNull(), "folder").otherwise("none")
     return joined.select(
         F.col("id").alias("file_id"), F.coalesce("license", "folder_license").alias("license"),

@@ -115,6 +115,16 @@ def block_place(source: Column, block: Column, epoch: Column, seed: int) -> Colu
     return F.xxhash64(F.lit(seed), epoch.cast("long"), source, block)
 
 
+def training_order(doc_id: Column, source: Column, row: Column, seed: int = 0) -> list[Column]:
+    """Sort keys that put the uses of documents, as `mix_sources` gives them, in training order again.
+
+    For tables that kept the rows but not their ``mix``. The uses of a document
+    are numbered by epoch; ``row`` tells documents with the same id apart.
+    """
+    epoch = F.row_number().over(Window.partitionBy(doc_id, source, row).orderBy(F.lit(0))) - 1
+    return [epoch, block_place(source, _block(doc_id, seed), epoch, seed), doc_id]
+
+
 def mix_sources(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", source: str = "source", text: str = "text", **limits) -> DataFrame:
     """``docs`` in the mixture: one row for each use of a document.
 

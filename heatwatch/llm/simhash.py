@@ -189,11 +189,26 @@ def near_duplicate_groups(
     return prints.join(named, prints["fingerprint"] == named["of"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that with the smallest id.
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", shingle: int = 4, max_bits: int = MAX_BITS, text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: one with the group's smallest id.
 
-    Rows with a null id stay. ``options`` are those of `near_duplicate_groups`.
+    Groups are those of `near_duplicate_groups`. If rows share an id, or have none
+    and no copy has one, those with the same fingerprint count as one document.
     """
-    groups = near_duplicate_groups(docs, doc_id=doc_id, **options)
-    extra = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("extra_id")), "near-duplicates")
-    return docs.join(extra, docs[doc_id] == extra["extra_id"], "left_anti")
+    groups = stored(near_duplicate_groups(docs, shingle, max_bits, doc_id, text), "near-duplicates")
+    # ids that don't tell rows apart; usually there are none
+    shared = stored(groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").select(F.col("doc_id").alias("gone")), "shared-ids")
+    gone = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone")).unionByName(shared), "dropped-ids")
+    kept = docs.join(gone, docs[doc_id].eqNullSafe(gone["gone"]), "left_anti")
+    if shared.isEmpty():
+        return kept
+
+    @F.pandas_udf("bigint")
+    def simhash(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint((t or "").encode(), shingle) for t in texts], np.uint64).view(np.int64))
+
+    rows = docs.join(shared, docs[doc_id].eqNullSafe(shared["gone"]), "left_semi")
+    rows = rows.select(F.struct(*[rows[c] for c in docs.columns]).alias("row"), simhash(rows[text]).alias("mark"))
+    names = groups.groupBy("fingerprint").agg(F.min("component_id").alias("name"))
+    first = rows.join(names, rows["mark"] == names["fingerprint"]).where(F.col("row")[doc_id].eqNullSafe(F.col("name")))
+    return kept.unionByName(first.dropDuplicates(["mark"]).select("row.*"))

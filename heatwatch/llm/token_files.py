@@ -5,10 +5,10 @@ bytes (little-endian); its size, in two bits, goes to a separate stream of
 control bytes, four ranks to a byte. With sizes known beforehand, numpy decodes
 all values at once by table lookup.
 
-A folder of token files holds ``tokens/`` (one row per document, in ascending
-id order: ``part, doc_id, n_tokens, control, data``) and ``ranks/`` (``rank,
-token_id``), both as Parquet, so any executor can write and read them on any
-file system that Spark knows.
+A folder of token files holds ``tokens/`` (one row per document: ``part, place,
+doc_id, n_tokens, control, data``; part and place give the order) and ``ranks/``
+(``rank, token_id``), both as Parquet, so any executor can write and read them on
+any file system that Spark knows.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -127,8 +127,13 @@ def text_encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array]
     return encode
 
 
-def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, ids`` of each row; ``ids`` are little-endian unsigned 16-bit numbers, or 32-bit for large vocabularies."""
+def tokenized(
+    docs: DataFrame, tokenizer_json: str, end_id: int | None, doc_id: str = "doc_id", text: str = "text", group: str | None = None
+) -> DataFrame:
+    """``doc_id, group, ids`` of each row; ``ids`` are little-endian unsigned 16-bit numbers, or 32-bit for large vocabularies.
+
+    ``group`` is the column of that name, or null.
+    """
     bound_python_batches(docs.sparkSession)
     size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     kind = "<u2" if size <= 1 << 16 else "<u4"
@@ -136,31 +141,41 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int | None, doc_id:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         to_ids = text_encoder(tokenizer_json, end_id)
-        for batch in text_slices(batches, 1, 32 << 20):
-            ids, counts = to_ids(batch.column(1))
+        for batch in text_slices(batches, 2, 32 << 20):
+            ids, counts = to_ids(batch.column(2))
             width = np.dtype(kind).itemsize
             content = _binary(ids.astype(kind).view(np.uint8), width * np.concatenate(([0], np.cumsum(counts))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), content], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], content], ["doc_id", "group", "ids"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        encode, f"doc_id {id_type}, ids binary"
+    named = F.col(group).cast("string") if group else F.lit(None).cast("string")
+    return docs.select(F.col(doc_id).alias("doc_id"), named.alias("group"), F.col(text).alias("text")).mapInArrow(
+        encode, f"doc_id {id_type}, group string, ids binary"
     )
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int | None = 2, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int | None = 2,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    group: str | None = None,
+    order: list[Column] | None = None,
 ) -> None:
     """Tokenizes every text and writes token files below ``path``, which must not exist yet.
 
-    Null and empty texts get the end id alone. Repeated ids and rows are all
-    written, side by side; null ids come first.
+    Documents are written by ascending id, null ids first, or in the ``order`` of
+    expressions over ``doc_id``, ``group`` (a column of ``docs``, as text) and
+    ``ids``. Null and empty texts get the end id alone. Repeated ids and rows are
+    all written.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     kind = "<u2" if size <= 1 << 16 else "<u4"
-    tokens = stored(tokenized(docs, tokenizer_json, end_id, doc_id, text), "token-ids", compression="zstd")
+    tokens = stored(tokenized(docs, tokenizer_json, end_id, doc_id, text, group), "token-ids", compression="zstd")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
@@ -177,47 +192,55 @@ def write_token_files(
     rank[by_rank] = np.arange(len(by_rank))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = 0
         for batch in text_slices(batches, 1):
             lengths = pc.binary_length(batch.column(1)).to_numpy().astype(np.int64) // np.dtype(kind).itemsize
             control, data = pack(rank[_content(batch.column(1)).view(kind)], lengths)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths), control, data], ["doc_id", "n_tokens", "control", "data"])
+            places = pa.array(np.arange(place, place + batch.num_rows))
+            place += batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [places, batch.column(0), pa.array(lengths), control, data], ["place", "doc_id", "n_tokens", "control", "data"]
+            )
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     # Spark runs the input of a range partitioning twice, to find the ranges and to split rows by them, so ids are
     # packed afterwards. The second key splits an id that very many rows repeat.
-    in_order = tokens.repartitionByRange("doc_id", F.crc32("ids")).sortWithinPartitions("doc_id")
-    packed = in_order.mapInArrow(compress, f"doc_id {id_type}, n_tokens bigint, control binary, data binary")
+    order = order or [F.col("doc_id")]
+    keys = [f"key{i}" for i in range(len(order))]
+    keyed = tokens.select("doc_id", "ids", *[c.alias(k) for c, k in zip(order, keys)])
+    in_order = keyed.repartitionByRange(*keys, F.crc32("ids")).sortWithinPartitions(*keys).select("doc_id", "ids")
+    packed = in_order.mapInArrow(compress, f"place bigint, doc_id {id_type}, n_tokens bigint, control binary, data binary")
     packed.select(F.spark_partition_id().alias("part"), "*").write.option("compression", "zstd").parquet(f"{path}/tokens")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``part, doc_id, n_tokens, ids`` of each document; ``ids`` are little-endian unsigned 32-bit numbers."""
+    """``part, place, doc_id, n_tokens, ids`` of each document; ``ids`` are little-endian unsigned 32-bit numbers."""
     ranks = spark.read.parquet(f"{path}/ranks").orderBy("rank").collect()
     by_rank = np.array([r["token_id"] for r in ranks], "<u4")
     packed = spark.read.parquet(f"{path}/tokens")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4):
-            lengths = batch.column(2).to_numpy()
-            ids = by_rank[unpack(batch.column(3), batch.column(4), lengths)]
+        for batch in text_slices(batches, 5):
+            lengths = batch.column(3).to_numpy()
+            ids = by_rank[unpack(batch.column(4), batch.column(5), lengths)]
             content = _binary(ids.view(np.uint8), 4 * np.concatenate(([0], np.cumsum(lengths))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], content], ["part", "doc_id", "n_tokens", "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], content], ["part", "place", "doc_id", "n_tokens", "ids"])
 
     id_type = packed.schema["doc_id"].dataType.simpleString()
-    return packed.select("part", "doc_id", "n_tokens", "control", "data").mapInArrow(
-        expand, f"part int, doc_id {id_type}, n_tokens bigint, ids binary"
+    return packed.select("part", "place", "doc_id", "n_tokens", "control", "data").mapInArrow(
+        expand, f"part int, place bigint, doc_id {id_type}, n_tokens bigint, ids binary"
     )
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32`` of each document, from the files: where its ids lie in the corpus, and their checksum."""
     digests = stored(
-        read_token_files(spark, path).select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-index"
+        read_token_files(spark, path).select("part", "place", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-index"
     )
     parts = digests.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     starts = parts.select(F.col("part").alias("of_part"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = digests.withColumn("before", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
     return placed.join(starts, placed["part"] == starts["of_part"]).select(
         "doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"

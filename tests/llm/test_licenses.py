@@ -100,3 +100,10 @@ def test_whole_licence_files_speak_for_their_folders(spark):
     got = scan(spark, rows)
     assert [got[2 * i][0] for i in range(len(files))] == [name for name, _ in files]
     assert [got[2 * i + 1][:2] for i in range(len(files))] == [(name, "folder") for name, _ in files]
+
+
+def test_nearest_licence_above_counts_for_all_files_of_a_large_folder(spark):
+    rows = [(0, "LICENSE", "MIT License\n"), (1, "a/b/LICENSE", HEADER)]
+    rows += [(i, f"a/b/c/{i}.c" if i % 3 else f"a/{i}.c", "int a;") for i in range(2, 500)]
+    got = scan(spark, rows)
+    assert all(got[i][:2] == ("GPL-3.0" if i % 3 else "MIT", "folder") for i in range(2, 500))

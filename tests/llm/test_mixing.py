@@ -6,8 +6,9 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from heatwatch.llm.mixing import fit_exponent, mix_sources, plan_blocks
+from heatwatch.llm.mixing import fit_exponent, mix_sources, plan_blocks, training_order
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,13 @@ def test_odd_sources(make_docs):
     assert set(uses) == {1, 2, 3, 4, None} and uses[4] == 1 and uses[3] >= 2
     assert mix_sources(df.limit(0)).count() == 0
     assert mix_sources(make_docs([(1, None), (2, "")])).count() == 2
+
+
+def test_training_order_comes_back_from_the_rows_alone(corpus):
+    """Uses of a document lie apart: every document's first use comes before any second one."""
+    mixed = mix_sources(corpus, max_repetition=1.5)
+    planned = [r["doc_id"] for r in mixed.orderBy("mix.epoch", "mix.place", "doc_id").collect()]
+    keys = training_order(F.col("doc_id"), F.col("source"), F.crc32("text"))
+    again = mixed.drop("mix").select("doc_id", *[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    assert [r["doc_id"] for r in again.orderBy("k0", "k1", "k2").collect()] == planned
+    assert len(set(planned)) < len(planned) and len(set(planned[: len(set(planned))])) == len(set(planned))

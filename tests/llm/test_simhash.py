@@ -114,5 +114,13 @@ def test_documents(make_docs):
     assert component[None] == 3 and component[8] == 6 and texts[11] == "one"
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {*want.values(), 2, None}
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted([*set(want.values()), 2, 2])
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(make_docs):
+    a, b, c = (" ".join(f"{x}{i * i}" for i in range(60)) for x in "abc")
+    docs = make_docs([(1, a), (1, a), (2, a), (3, b), (3, b), (4, b), (None, b), (None, c), (None, c)])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == [(0, c), (1, a), (3, b)]

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from heatwatch.llm import jobs
@@ -74,3 +75,9 @@ def test_repeated_ids_and_empty_tables(make_docs, tokenizer_file):
     assert [r["doc_id"] for r in rows] == [None, 1, 1, 1, 2]
     assert [r["start"] for r in rows] == [0, *np.cumsum([r["n_tokens"] for r in rows])[:-1].tolist()]
     assert jobs.encode_documents(docs.limit(0), tokenizer_file).count() == 0
+
+
+def test_files_in_another_order(spark, make_docs, tokenizer_file):
+    rows = [(i, "word " * i, "ab"[i % 2]) for i in range(40)]
+    index = jobs.encode_documents(make_docs(rows), tokenizer_file, group="source", order=[F.col("group"), -F.col("doc_id")])
+    assert [r["doc_id"] for r in index.orderBy("start").collect()] == [*range(38, -1, -2), *range(39, 0, -2)]
