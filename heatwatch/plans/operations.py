@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwatch.functions.rules import Rule, default_rules
-from heatwatch.operators import episodes, history, operations
+from heatwatch.operators import compaction, episodes, history, operations
 from heatwatch.operators.rounds import VERDICT_COLUMNS
 from heatwatch.plans.archive import (
     _COUNTED,
@@ -24,18 +24,22 @@ from heatwatch.plans.frames import _PARSED
 from heatwatch.session import new_run_dir
 from heatwatch.sources.sinks import DAILY_VERDICTS, read_back
 from heatwatch.sources.tables import SENSOR_READINGS, read_frames, read_readings, read_sensors, read_table_stream
-from heatwatch.sources.versions import publish_version, publish_versions, read_version
+from heatwatch.sources.versions import last_version, publish_version, publish_versions, read_version, versions
 from heatwatch.streaming import alerts
 from heatwatch.streaming.runner import AVAILABLE_NOW, await_completion
 
 #: The week that forecasts are made for starts here.
 FORECAST_START = dt.datetime(2026, 3, 23, tzinfo=dt.timezone.utc)
 
+#: Older readings are kept as hourly counts.
+COMPACT_BEFORE = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+
 _DAY = T.StructField("day", T.DateType())
 CLEAN_READINGS = T.StructType(
     [*SENSOR_READINGS.fields, T.StructField("site", T.StringType()), T.StructField("model", T.StringType()), _DAY]
 )
 FAULTY_READINGS = T.StructType([*SENSOR_READINGS.fields, T.StructField("fault", T.StringType()), _DAY])
+COMPACT_READINGS = T.StructType([*SENSOR_READINGS.fields, T.StructField("n_readings", T.LongType())])
 REPLY_LOG = T.StructType(
     [
         T.StructField("sensor_id", T.LongType()),
@@ -275,3 +279,41 @@ LIVE_RULE_ALERT_KEYS_SQL = f"""
 SELECT sensor_id, day, rule FROM ({RULE_ALERTS_SQL})
 UNION ALL SELECT DISTINCT sensor_id, day, 'device_error' FROM ({_COUNTED}) WHERE temperature = -999
 """
+
+
+def compact_reading_archive(
+    spark: SparkSession, data_dir: str, path: str | None = None, cutoff: dt.datetime = COMPACT_BEFORE, arrived_by: dt.datetime | None = None
+) -> DataFrame:
+    """Write the archive with readings before ``cutoff`` as hourly counts per temperature, and return it.
+
+    Each run makes a complete version of the table, named after the last arrival
+    in it. It takes the version before, and of the archive only what arrived since,
+    up to ``arrived_by`` (by default everything). A run for the same arrivals
+    replaces its version, so nothing counts twice. Readings that the last version
+    but one holds are not read again and may be deleted from the archive; later
+    ones must stay. Every reading needs its arrival time ``ingested_at``.
+    """
+    path = path or new_run_dir(spark, "compact_readings")
+    arrival = F.unix_micros("ingested_at")
+    readings = read_readings(spark, data_dir)
+    if arrived_by is not None:
+        readings = readings.where(F.col("ingested_at") <= F.lit(arrived_by))
+    last = readings.agg(F.max(arrival).alias("last")).first()["last"]
+    version = f"{last:020d}" if last is not None else last_version(spark, path)
+    before = max((v for v in versions(spark, path) if version and v < version), default=None)
+    rows = readings
+    if before is not None:
+        earlier = read_version(spark, path, COMPACT_READINGS, before)
+        rows = readings.where(arrival > int(before)).withColumn("n_readings", F.lit(1).cast("bigint")).unionByName(earlier)
+    if last is not None:
+        publish_version(compaction.compact(rows, cutoff).select(*COMPACT_READINGS.names), path, version)
+    return read_version(spark, path, COMPACT_READINGS, version)
+
+
+COMPACT_READING_ARCHIVE_SQL = f"""
+SELECT sensor_id, to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS ts, temperature, NULL::BIGINT AS frame_id, NULL::INTEGER AS pos,
+       NULL::TIMESTAMPTZ AS ingested_at, count(*) AS n_readings
+FROM ({_COUNTED}) WHERE ts < TIMESTAMPTZ '2026-03-16 00:00:00+00' GROUP BY 1, 2, 3
+UNION ALL SELECT sensor_id, ts, temperature, frame_id, pos, ingested_at, 1
+FROM ({_COUNTED}) WHERE ts >= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+"""

@@ -26,6 +26,7 @@ COLUMNS = {
         "site", "week", "n_sensors", "n_hot", "n_cold", "n_strange", "n_comfortable",
         "n_silent_days", "n_late", "n_frames", "n_rejected",
     ],
+    "compact_reading_archive": ["sensor_id", "ts", "temperature", "frame_id", "pos", "ingested_at", "n_readings"],
     "verdict_table_versions": ["version", "n_sensor_days", "n_new", "n_revised"],
 }
 
@@ -158,3 +159,16 @@ def test_forecast_beats_the_overall_share(spark, data_dir):
         print(rule, ours, constant)
         assert ours < constant
     assert forecast.where("p_hot between 0 and 1 and p_cold between 0 and 1").count() == forecast.count()
+
+
+def test_compacting_step_by_step_counts_nothing_twice(spark, tmp_path):
+    """The cutoff moves on, an old reading arrives late, and each run is repeated."""
+    rows = [(1, at(2, 5, m), 95, at(2, 6)) for m in (0, 0, 7)] + [(1, at(4, 5), 60, at(4, 6)), (1, at(2, 5, 9), 95, at(5, 1)), (1, at(6, 5), 20, at(6, 6))]
+    data_dir, table = write_readings(spark, tmp_path / "tables", rows), str(tmp_path / "out")
+    for day, cutoff, counts in ((4, 3, [3, 1]), (5, 5, [4, 1]), (6, 5, [4, 1, 1])):
+        for _ in range(2):
+            got = jobs.compact_reading_archive(spark, data_dir, table, at(cutoff, 0), at(day, 23))
+            assert [r["n_readings"] for r in got.orderBy("ts").collect()] == counts
+    assert_same_rows(got, jobs.compact_reading_archive(spark, data_dir, None, at(5, 0)).collect())
+    empty = write_readings(spark, tmp_path / "none", [])
+    assert jobs.compact_reading_archive(spark, empty, str(tmp_path / "new")).count() == 0
