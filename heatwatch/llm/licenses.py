@@ -101,7 +101,7 @@ LICENSE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)(\..*)?$"
 SEPARATORS = r"[^a-z0-9.\-]+"
 #: Where a comment ends: at a closing mark, or at a line whose mark the next line lacks.
 COMMENT_END = r"""(?m)\*/|-->|["']{3}|^[ \t]*(#|//|--|;|%)[^\n]*\n(?![ \t]*\1)"""
-#: Parts into which the files of a folder are split when they take its licence.
+#: Parts into which rows with the same key are split when they are joined with what holds for that key.
 SHARES = 32
 #: Comment marks and bullets before the first word of a line.
 MARKS = r"(?m)^[^\p{L}\p{N}\n]+"
@@ -175,6 +175,18 @@ def passages(text: Column, speaks: Column) -> Column:
     return let(F.regexp_replace(F.regexp_replace(text, COMMENT_END, "$0\n\n"), MARKS, ""), cut)
 
 
+def join_shared(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``rows`` with the ``facts`` of their ``key``, of which there is one row at most.
+
+    Most rows may have the same key, and there may be as many keys as rows. So the
+    rows of a key are split by ``spread_by``, and its fact is repeated only for the
+    parts that hold rows. Neither side is ever sent to all executors.
+    """
+    split = rows.withColumn("share", F.pmod(F.xxhash64(spread_by), F.lit(SHARES)))
+    repeated = split.select(key, "share").distinct().join(facts.hint("merge"), key)
+    return split.join(repeated.hint("merge"), [key, "share"], how).drop("share")
+
+
 def find_licenses(
     files: DataFrame,
     file_id: str = "doc_id",
@@ -206,19 +218,18 @@ def find_licenses(
         "license-headers",
     )
 
-    spoken = scanned.where("speaks").select("id", "folder").join(own, "id").groupBy("folder").agg(F.max(F.struct("similarity", "license")).alias("best"))
+    spoken = scanned.where("speaks").select("id", "folder").join(own.hint("merge"), "id").groupBy("folder").agg(F.max(F.struct("similarity", "license")).alias("best"))
     rules = stored(spoken.select(F.col("folder").alias("above"), "best.license", "best.similarity"), "license-folders")
     folders = scanned.select("folder").where("folder is not null").distinct()
     depth = F.size(F.split("folder", "/"))
     upwards = F.transform(F.sequence(F.lit(1), depth), lambda n: F.struct(F.array_join(F.slice(F.split("folder", "/"), F.lit(1), n), "/").alias("above"), n.alias("depth")))
-    climbed = folders.select("folder", F.explode_outer(upwards).alias("up")).select("folder", "up.above", "up.depth").join(rules, "above")
+    climbed = join_shared(folders.select("folder", F.explode_outer(upwards).alias("up")).select("folder", "up.above", "up.depth"), rules, "above", "folder")
     nearest = climbed.groupBy("folder").agg(F.max(F.struct("depth", "similarity", "license")).alias("rule")).select(
         "folder", F.col("rule.license").alias("folder_license"), F.col("rule.similarity").alias("folder_similarity")
     )
-    # most files may lie in one folder, so its licence is repeated for each share of them
-    inherited = stored(nearest, "license-inherited").select("*", F.explode_outer(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
-    places = scanned.groupBy("id").agg(F.max("folder").alias("folder")).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int"))
-    joined = places.join(own, places["id"].eqNullSafe(own["id"]), "left").drop(own["id"]).join(inherited, ["folder", "share"], "left")
+    places = scanned.groupBy("id").agg(F.max("folder").alias("folder"))
+    placed = join_shared(places, stored(nearest, "license-inherited"), "folder", "id", "left")
+    joined = placed.join(own.hint("merge"), placed["id"].eqNullSafe(own["id"]), "left").drop(own["id"])
     origin = F.when(F.col("license").isNotNull(), "header").when(F.col("folder_license").isNotNull(), "folder").otherwise("none")
     return joined.select(
         F.col("id").alias("file_id"), F.coalesce("license", "folder_license").alias("license"),

@@ -107,3 +107,10 @@ def test_nearest_licence_above_counts_for_all_files_of_a_large_folder(spark):
     rows += [(i, f"a/b/c/{i}.c" if i % 3 else f"a/{i}.c", "int a;") for i in range(2, 500)]
     got = scan(spark, rows)
     assert all(got[i][:2] == ("GPL-3.0" if i % 3 else "MIT", "folder") for i in range(2, 500))
+
+
+def test_licences_of_many_folders_are_not_sent_to_all_executors(spark):
+    rows = [(2 * i + k, f"{i}/{name}", text) for i in range(50) for k, (name, text) in enumerate([("LICENSE", "MIT License\n"), ("a.c", "int a;")])]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id bigint, path string, text string"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["license"], r["origin"]) for r in found.collect()} == {("MIT", "header"), ("MIT", "folder")}
