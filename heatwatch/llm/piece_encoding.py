@@ -5,8 +5,8 @@ together are a piece of the vocabulary; the best-scored pair, the leftmost among
 equals, is merged first, and its new neighbours join the agenda. The agendas of
 many words are numpy arrays, which advance by one merge of every word at a time. No piece goes on
 from a word into the white space behind it, so every distinct word is merged once
-and its ids are used wherever it stands. The sentencepiece library encodes some of the
-new words of each batch as well, and any difference stops the job.
+and its ids are used wherever it stands. The sentencepiece library encodes every
+new word as well, and any difference stops the job.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from heatwatch.llm.common import bound_python_batches, text_slices
 BLANK = "▁"
 #: Words after which those not seen since as many words ago are forgotten. It bounds memory and changes no result.
 MAX_WORDS = 120_000
-#: Of the new words of a batch, one in so many is compared with the library.
-COMPARED = 8
+#: Words that the library encodes as one text when they are compared. It takes longer a word in long texts.
+COMPARED_TOGETHER = 20
 #: Words up to this size are merged together. A longer one has its own agenda, a heap.
 SHORT_WORD = 60
 #: Rank of a pair that is no piece.
@@ -188,13 +188,15 @@ class PieceEncoder:
         return flat[source], counts
 
     def _check(self, words: list[str], ids: list[tuple[int, ...]]) -> None:
-        """Has the library encode one text of every `COMPARED`-th word, and compares the ids."""
-        if not words:
-            return
-        merged = dict(zip(words[::COMPARED], ids[::COMPARED]))
-        text = "".join(w if w.startswith(BLANK) else f"\n{w}" for w in merged)
-        ours = chain.from_iterable(merged.get(w) or self.known.get(w) or self.merge([w])[0] for w in self.word.findall(self.model.normalize(text)))
-        if list(ours) != self.model.encode(text, num_threads=1):
+        """Has the library encode every word, and compares the ids."""
+        marked = [w if w.startswith(BLANK) else f"\n{w}" for w in words]
+        # a text gets a blank at its start, which must not join the first word
+        texts = ["\n" + "".join(marked[i : i + COMPARED_TOGETHER]) for i in range(0, len(marked), COMPARED_TOGETHER)]
+        found = [w for t in texts for w in self.word.findall(self.model.normalize(t))]
+        merged = dict(zip(words, ids))
+        between = list(set(found) - merged.keys())
+        merged.update(zip(between, self.merge(between)))
+        if list(chain.from_iterable(merged[w] for w in found)) != list(chain.from_iterable(self.model.encode(texts, num_threads=1))):
             raise ValueError("the vocabulary isn't of the merge type: ids differ from the sentencepiece library's")
 
 
