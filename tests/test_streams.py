@@ -355,3 +355,16 @@ def test_totals_are_stored_beside_the_stream(spark, tmp_path, monkeypatch):
         add(batch_id, batch_id % 2, 2, replay=True)
     assert len(list((tmp_path / "totals" / "versions").iterdir())) == 2
     add(5, 1, 1)  # a late reading of a day before
+
+
+def test_archive_of_a_stream_has_few_files_per_day(spark, tmp_path):
+    fields = {
+        "key": "encode('0', 'UTF-8')", "value": "encode('71', 'UTF-8')", "topic": "'temperature'", "partition": "0", "offset": "id",
+        "timestamp": "timestamp_seconds(1772409600 + id % 5 * 86400)", "timestampType": "0",
+        "headers": "array(struct('sensor' as key, encode('7', 'UTF-8') as value))",
+    }
+    spark.range(1000).selectExpr(*[f"{e} as {c}" for c, e in fields.items()]).write.parquet(f"{tmp_path}/topic_records.parquet")
+    records = read_table_stream(spark, str(tmp_path), "topic_records")
+    await_completion(topic_streams.land_readings(records, f"{tmp_path}/archive", f"{tmp_path}/quarantine", f"{tmp_path}/ckpt", trigger=AVAILABLE_NOW))
+    assert topic_streams.read_archive(spark, f"{tmp_path}/archive").count() == 1000
+    assert len(list(tmp_path.glob("archive/day=*/batch_id=*/*.parquet"))) == 5
