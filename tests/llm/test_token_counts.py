@@ -7,10 +7,11 @@ import math
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
 from heatwatch.llm import token_counts
-from heatwatch.llm.token_counts import ForwardTrie, Vocabulary, count_tokens, load_vocabulary
+from heatwatch.llm.token_counts import ForwardTrie, Vocabulary, WordSplitter, count_tokens, load_vocabulary
 
 PIECES = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, "▁a": -2.2, "aba": -4.0, "bb": -3.0, "c": -6.0, "▁abc": -5.0}
 VOCABULARY = Vocabulary(PIECES, -8.0)
@@ -41,6 +42,26 @@ def test_trie_finds_the_best_split_also_when_it_starts_anew(monkeypatch):
             assert score == pytest.approx(total) and count in sizes, w
 
 
+def test_words_split_together_are_split_like_single_words(monkeypatch):
+    rng = random.Random(2)
+    words = ["", *("".join(rng.choices("abcé漢🙂▁", [5, 5, 2, 1, 1, 1, 1], k=rng.choice([1, 3, 8, 58, 59, 60, 200]))) for _ in range(500))]
+    trie, one_by_one = ForwardTrie(VOCABULARY), []
+    expected = [trie.insert("▁" + w) for w in words]
+    insert = ForwardTrie.insert
+    monkeypatch.setattr(ForwardTrie, "insert", lambda self, word: one_by_one.append(word) or insert(self, word))
+    counts, scores = WordSplitter(VOCABULARY).split(pa.array(words))
+    assert list(zip(counts.tolist(), scores.tolist())) == expected
+    assert one_by_one == ["▁" + w for w in words if len(w) >= 60]
+    assert [len(x) for x in WordSplitter(VOCABULARY).split(pa.array([], pa.string()))] == [0, 0]
+
+
+def test_equal_splits_take_the_earliest_last_piece():
+    vocabulary = Vocabulary({"▁": -1.0, "a": -1.0, "b": -1.0, "ab": -2.0, "▁a": -2.0, "é": -4.0}, -2.0)
+    words, trie = ["ab", "a", "é", "abé"], ForwardTrie(vocabulary)
+    counts, scores = WordSplitter(vocabulary).split(pa.array(words))
+    assert list(zip(counts.tolist(), scores.tolist())) == [trie.insert("▁" + w) for w in words]
+
+
 def test_documents(make_docs):
     docs = make_docs([(1, "ab abc"), (2, None), (3, " \n "), (4, "ab " * 50_000), (1, "ab abc"), (None, "a")], extra={"n_tokens": "x"})
     got = count_tokens(docs, VOCABULARY).collect()
