@@ -79,6 +79,19 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int =
             yield batch.slice(a, b - a)
 
 
+def joined_batches(batches: Iterator[pa.RecordBatch], column: int, min_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that hold at least ``min_bytes`` of the text column, except the last; a row counts 64 bytes more."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += 64 * batch.num_rows + (pc.sum(pc.binary_length(batch.column(column))).as_py() or 0)
+        if size >= min_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """The white-space separated words of texts: places in a list of distinct words, that list, and words per text.
 

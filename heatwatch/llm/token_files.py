@@ -13,8 +13,8 @@ any file system that Spark knows.
 
 from __future__ import annotations
 
+import codecs
 import os
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,12 +24,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from heatwatch.llm.common import bound_python_batches, distinct_words, stored, text_slices
+from heatwatch.llm.common import bound_python_batches, distinct_words, joined_batches, stored, text_slices
 
 #: The sizes, in bytes, of the four values that a control byte describes.
 SIZES = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], np.uint8)
 #: Words whose ids a task remembers.
 REMEMBERED = 300_000
+#: New words that the tokenizer encodes in one call. It takes longer a word in long texts.
+ENCODED_TOGETHER = 200
+#: A word up to its last letter, and ASCII marks behind it, without those of special tokens such as <|endoftext|>.
+#: The capital İ is left out, because a part of its lower-case form joins the marks.
+WORD_AND_MARKS = r"(?s)^(?P<word>.*[^İ\PL])(?P<marks>[!-/:;=?@\[-`{}~]+)$"
+LATIN_WORD = "^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$"
 
 
 def ragged_places(lengths: np.ndarray, room: np.ndarray) -> np.ndarray:
@@ -38,6 +44,14 @@ def ragged_places(lengths: np.ndarray, room: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(shift, lengths)
 
 
+def chosen_rows(values: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values of the chosen ``rows``, one after the other, if rows have these ``lengths``."""
+    size = lengths[rows]
+    take = np.arange(size.sum(), dtype=np.int32)
+    take += np.repeat(((np.cumsum(lengths) - lengths)[rows] - (np.cumsum(size) - size)).astype(np.int32), size)
+    return values[take]
+
+
 def pack(values: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Control and data bytes of each row of unsigned 32-bit ``values``; rows have these ``lengths``."""
     more = ((values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)).astype(np.uint8)
@@ -72,31 +86,60 @@ def unpack(control: pa.Array, data: pa.Array, lengths: np.ndarray) -> np.ndarray
     return values
 
 
-class WordIds(dict):
-    """The ids of words, as unsigned 32-bit numbers, computed on first use.
+class WordIds:
+    """The ids of words, as unsigned 32-bit numbers. Words are encoded on first use, many in one call of the tokenizer.
 
     The tokenizer drops white space and never merges across it, so words can be
-    encoded apart from their texts. Latin-1 letters, once lower-cased, pass its other
-    steps as one piece, so such words go straight to its merge rules.
+    encoded apart from their texts. It always cuts between a letter and the marks
+    behind it. Latin-1 letters, once lower-cased, pass its other steps as one piece,
+    so such words go straight to its merge rules.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.merges = tokenizer, tokenizer.model
+        self.tokenizer, self.merges = tokenizer, Tokenizer(tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters = {i: to_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256)}
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) <= "ÿ":
-            low = word.lower()
-            found = self.merges.tokenize(low if low.isascii() else low.translate(self.letters))
-            ids = array("I", [t.id for t in found]).tobytes()
-        elif word[-1:] in (".", ",") and word[-2:-1].isalpha():  # such a mark is a token of its own
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
+        letters = {i: chr(i) for i in range(256)}
+        for c in map(chr, range(128, 256)):
+            letters.update(zip(c.encode(), to_bytes.pre_tokenize_str(c)[0][0]))
+        self.letters = "".join(letters.values())
+        self.words, self.sizes, self.ids = pa.array([""]), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the words, and the number of ids of each."""
+        cut = pc.extract_regex(words, WORD_AND_MARKS)
+        bare, marks = pc.coalesce(pc.struct_field(cut, "word"), words), pc.fill_null(pc.struct_field(cut, "marks"), "")
+        parts = pa.concat_arrays([bare, marks]).dictionary_encode()
+        at = pc.index_in(parts.dictionary, value_set=self.words)
+        unknown = at.is_null()
+        number = at.fill_null(0).to_numpy().copy()
+        number[unknown.to_numpy(zero_copy_only=False)] = self._add(parts.dictionary.filter(unknown))
+        number = number[parts.indices.to_numpy()].reshape(2, -1).T.ravel()  # each word, then its marks
+        ids, sizes = chosen_rows(self.ids, self.sizes, number), self.sizes[number].reshape(-1, 2).sum(axis=1)
+        if len(self.words) > REMEMBERED:
+            self.words, self.sizes = self.words[:REMEMBERED], self.sizes[:REMEMBERED]
+            self.ids = self.ids[: self.sizes.sum()]
+        return ids, sizes
+
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Encodes new words, and gives their places among the known ones."""
+        plain = pc.match_substring_regex(words, LATIN_WORD)
+        merged, others = words.filter(plain), words.filter(pc.invert(plain))
+        starts = pa.array([*range(0, len(merged), ENCODED_TOGETHER), len(merged)], pa.int32())
+        ids, sizes = [self.ids], [self.sizes]
+        for text, n in zip(pc.binary_join(pa.ListArray.from_arrays(starts, merged), " ").to_pylist(), np.diff(starts)):
+            letters, _ = codecs.charmap_decode(text.lower().encode(), "strict", self.letters)
+            encoded = self.merges.encode(letters, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.uint32))
+            sizes.append(np.bincount(encoded.word_ids, minlength=n))
+        for word in others.to_pylist():
+            ids.append(np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32))
+            sizes.append([len(ids[-1])])
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(pc.invert(plain).to_numpy(zero_copy_only=False), kind="stable")] = len(self.words) + np.arange(len(words))
+        self.words = pa.concat_arrays([self.words, merged, others])
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        return places
 
 
 def text_encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
@@ -111,14 +154,9 @@ def text_encoder(tokenizer_json: str, end_id: int | None) -> Callable[[pa.Array]
         if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens are matched by case
             texts = pc.ascii_lower(texts)
         places, words, per_text = distinct_words(texts)
-        lists = [word_ids[w] for w in words.to_pylist()]
-        lengths = np.fromiter(map(len, lists), np.int32, len(lists)) // 4
-        ids = np.frombuffer(b"".join(lists), np.uint32)
-        size = lengths[places]
-        ends = np.concatenate(([0], np.cumsum(size)))
-        take = np.arange(ends[-1], dtype=np.int32)
-        take += np.repeat(((np.cumsum(lengths) - lengths)[places] - ends[:-1]).astype(np.int32), size)
-        flat, ends = ids[take], ends[np.concatenate(([0], np.cumsum(per_text)))]
+        ids, lengths = word_ids.look_up(words)
+        flat = chosen_rows(ids, lengths, places)
+        ends = np.concatenate(([0], np.cumsum(lengths[places])))[np.concatenate(([0], np.cumsum(per_text)))]
         counts = np.diff(ends)
         if end_id is None:
             return flat, counts
@@ -141,7 +179,7 @@ def tokenized(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         to_ids = text_encoder(tokenizer_json, end_id)
-        for batch in text_slices(batches, 2, 32 << 20):
+        for batch in text_slices(joined_batches(batches, 2), 2, 32 << 20):
             ids, counts = to_ids(batch.column(2))
             width = np.dtype(kind).itemsize
             content = _binary(ids.astype(kind).view(np.uint8), width * np.concatenate(([0], np.cumsum(counts))))

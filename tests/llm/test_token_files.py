@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heatwatch.llm import jobs
-from heatwatch.llm.token_files import pack, read_token_files, token_file_index, unpack, write_token_files
+from heatwatch.llm import jobs, token_files
+from heatwatch.llm.common import joined_batches
+from heatwatch.llm.token_files import WordIds, pack, read_token_files, token_file_index, unpack, write_token_files
 from heatwatch.session import new_run_dir
 
 
@@ -48,7 +51,7 @@ def test_odd_texts_have_the_ids_of_whole_texts(spark, make_docs, tokenizer_file)
     texts = [
         None, "", " \n\t ", "Hello, World. It's don't we'LL", "a.b.c, x., .,", "<|endoftext|> and <|ENDOFTEXT|> a<|startoftext|>b",
         "Été ÉTÉ été éte Å क़ İI ıi ß ẞ ΑΣ", "nb sp   em\x1cfs \x85 nel", "12345 ½ ² x²", "漢字 かな 한글 🙂🙂", "$$$ de,&&& ci%%%",
-        "a\x00b", "word " * 30000, "A,", ".", "é.", "x'S.",
+        "a\x00b", "word " * 30000, "A,", ".", "é.", "x'S.", "İ. İ- i",
     ]
     rows = [(100 - i, t) for i, t in enumerate(texts)]
     docs = make_docs(rows, extra={"ids": 1, "part": 2, "n_tokens": "x"})
@@ -60,6 +63,40 @@ def test_odd_texts_have_the_ids_of_whole_texts(spark, make_docs, tokenizer_file)
     assert ids[100] == [2] and ids[97] == [*Tokenizer.from_file(tokenizer_file).encode(texts[3], add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize("remembered", [300_000, 3])
+def test_new_words_are_encoded_together_with_the_ids_of_single_words(monkeypatch, tokenizer_file, remembered):
+    monkeypatch.setattr(token_files, "REMEMBERED", remembered)
+    rng, tokenizer = random.Random(5), Tokenizer.from_file(tokenizer_file)
+    # the words are made up for the test
+    parts = ["a", "B", "é", "É", "İ", "ς", "漢", "'", "'s", ".", "*", "<|", "|>", "<|endoftext|>", "1", "ª", "ß", "\u0301", "-"]
+    odd = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(2000)]
+    plain = ["".join(rng.choices("abcdeéü", k=7)) + rng.choice(["", ".", "***"]) for _ in range(2000)]
+
+    class Counted:
+        """The merge rules, with the number of calls."""
+
+        calls = 0
+
+        def encode(self, text, **options):
+            self.calls += 1
+            return merges.encode(text, **options)
+
+    word_ids = WordIds(tokenizer)
+    merges, word_ids.merges = word_ids.merges, Counted()
+    for words in (plain, ["", *odd], [], odd[::-1] + plain[::2]):
+        ids, sizes = word_ids.look_up(pa.array(words, pa.string()))
+        expected = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert sizes.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+    assert word_ids.merges.calls < 100
+
+
+def test_small_batches_are_joined():
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array(["x" * 100, None])], ["doc_id", "text"])
+    assert [b.num_rows for b in joined_batches(iter([batch] * 5), 1, 400)] == [4, 4, 2]
+    assert list(joined_batches(iter([]), 1)) == []
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_whole_tables(spark, tokenizer_file, scale):
     if not os.environ.get("TEST_DATA_DIR"):
